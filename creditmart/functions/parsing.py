@@ -25,6 +25,54 @@ WHITESPACE_RUN = "[" + "".join(f"\\x{{{ord(ch):04x}}}" for ch in WHITESPACE) + "
 MONTH_CELL = r"^([A-Za-z]{3})-([0-9]{4})\z"
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly (backslashes and quotes escaped,
+    control and non-ASCII characters as unicode escapes)."""
+    out = []
+    for ch in text:
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif ord(ch) < 32 or ord(ch) > 126:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# SQL text of the wide per-column expressions. Wide projections build them as SQL so
+# each column costs one call into the JVM rather than one per literal.
+
+def missing_to_null_sql(name: str) -> str:
+    c = quoted(name)
+    return f"CASE WHEN {c} IN ({', '.join(sql_literal(t) for t in MISSING_TOKENS)}) THEN NULL ELSE {c} END"
+
+
+def plain_decimal_float_sql(expr: str) -> str:
+    return f"CAST(CASE WHEN {expr} RLIKE {sql_literal(PLAIN_DECIMAL)} THEN try_cast({expr} AS DOUBLE) END AS FLOAT)"
+
+
+def strip_text_sql(expr: str) -> str:
+    ws = sql_literal(WHITESPACE)
+    padded = f"instr({ws}, substring({expr}, 1, 1)) > 0 OR instr({ws}, substring({expr}, -1, 1)) > 0"
+    return f"CASE WHEN {padded} THEN btrim({expr}, {ws}) ELSE {expr} END"
+
+
+def percent_text_sql(name: str) -> str:
+    return strip_text_sql(f"replace({quoted(name)}, '%', '')")
+
+
+def month_index_sql(name: str) -> str:
+    c = quoted(name)
+    months = ", ".join(f"{sql_literal(m)}, {i + 1}" for i, m in enumerate(MONTH_ABBREVIATIONS))
+    return (f"CASE WHEN {c} RLIKE {sql_literal(MONTH_CELL)} THEN try_cast(substring({c}, 5, 4) AS INT) * 12 "
+            f"+ try_element_at(map({months}), lower(substring({c}, 1, 3))) - 1 END")
+
+
 def missing_to_null(c: Column) -> Column:
     """Null for a cell that is exactly one of the missing tokens; the cell otherwise."""
     return F.when(~c.isin(*MISSING_TOKENS), c)
@@ -45,9 +93,9 @@ def strip_text(c: Column) -> Column:
     Most cells need no stripping, so the set-based trim only runs when the first or last
     character is whitespace; pass a column reference, as the cell is read several times.
     """
-    chars = list(WHITESPACE)
-    padded = F.substring(c, 1, 1).isin(*chars) | F.substring(c, -1, 1).isin(*chars)
-    return F.when(padded, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
+    ws = F.lit(WHITESPACE)
+    padded = (F.instr(ws, F.substring(c, 1, 1)) > 0) | (F.instr(ws, F.substring(c, -1, 1)) > 0)
+    return F.when(padded, F.btrim(c, ws)).otherwise(c)
 
 
 def percent_text(c: Column) -> Column:

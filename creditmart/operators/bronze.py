@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.functions import missing_to_null, plain_decimal_float
+from creditmart.functions.parsing import missing_to_null_sql, plain_decimal_float_sql, quoted
 from creditmart.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, join_checked
 from creditmart.operators.ranking import running_totals
 from creditmart.schema import BRONZE_COLUMNS, FLOAT_COLUMNS
@@ -84,12 +84,17 @@ def type_cells(lines: DataFrame, keep: Sequence[str] = (), whitelist: Sequence[s
     decimal number at single precision, else null; text columns keep the cell unchanged.
     Columns in ``keep`` (such as the file position) are carried first.
     """
+    types = {f.name: f.dataType.simpleString() for f in lines.schema.fields}
+    texts = lines.select(*keep, *[
+        F.col(c) if types[c] == "string" else F.col(c).cast("string").alias(c)
+        for c in whitelisted(lines.columns, whitelist)
+    ])
     exprs = []
     for c in whitelisted(lines.columns, whitelist):
-        cell = F.col(c).cast("string")
         # No missing token is a plain decimal number, so float cells need no token check.
-        exprs.append((plain_decimal_float(cell) if c in FLOAT_COLUMNS else missing_to_null(cell)).alias(c))
-    return lines.select(*keep, *exprs)
+        sql = plain_decimal_float_sql(quoted(c)) if c in FLOAT_COLUMNS else missing_to_null_sql(c)
+        exprs.append(F.expr(sql).alias(c))
+    return texts.select(*keep, *exprs)
 
 
 def bronze_lines(raw: DataFrame, keep_position: bool = True, sample_size: int | None = None) -> DataFrame:

@@ -22,11 +22,14 @@ from creditmart.functions import (
     fico_midpoint,
     first_digit_run,
     month_from_index,
-    month_index,
-    percent_text,
-    plain_decimal_float,
     risk_band,
-    strip_text,
+)
+from creditmart.functions.parsing import (
+    month_index_sql,
+    percent_text_sql,
+    plain_decimal_float_sql,
+    quoted,
+    strip_text_sql,
 )
 from creditmart.operators.ranking import exact_quantiles
 from creditmart.session import cut_lineage
@@ -61,15 +64,15 @@ def loan_features(bronze: DataFrame) -> DataFrame:
     # once per cell and later steps only read its result by name.
     def text(c: str) -> F.Column:
         if c in PERCENT_COLUMNS:
-            return percent_text(F.col(c))
-        return strip_text(F.col(c)) if isinstance(types[c], T.StringType) else F.col(c)
+            return F.expr(percent_text_sql(c))
+        return F.expr(strip_text_sql(quoted(c))) if isinstance(types[c], T.StringType) else F.col(c)
 
     stripped = bronze.select(*carried, *[text(c).alias(c) for c in present])
     indexed = stripped.select(
         *carried,
         *[F.col(c) for c in present if c not in months and c not in PERCENT_COLUMNS],
-        *[plain_decimal_float(F.col(c)).alias(c) for c in present if c in PERCENT_COLUMNS],
-        *[month_index(F.col(c)).alias(f"_idx_{c}") for c in months],
+        *[F.expr(plain_decimal_float_sql(quoted(c))).alias(c) for c in present if c in PERCENT_COLUMNS],
+        *[F.expr(month_index_sql(c)).alias(f"_idx_{c}") for c in months],
     )
     parsed = indexed.select(
         *carried,

@@ -8,6 +8,8 @@ cluster is shared storage. Lineage is cut with ``checkpoint()`` into the folder
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.creditmart.lake"
@@ -35,20 +37,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder so later steps and retries
-    after a lost executor start from it instead of recomputing its whole plan.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back, so later steps, and retries after a lost executor, start from it instead of
+    recomputing its whole plan. The table is computed once and read with column pruning.
 
     Without a checkpoint folder the table is persisted instead, which still avoids
     recomputation while the executors holding it live.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if not root:
+        return df.persist()
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_session(master: str = "local[*]", app: str = "creditmart", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for: adaptive execution with skew
-    handling, UTC time, and no web UI. ``conf`` adds or overrides settings."""
+    handling, UTC time, no web UI, and whole-stage codegen limited to methods the JIT
+    compiles. ``conf`` adds or overrides settings."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -57,6 +65,9 @@ def build_session(master: str = "local[*]", app: str = "creditmart", conf: dict[
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Generated methods above the JVM's JIT size limit run interpreted; compile such
+        # stages per operator instead (the wide parsing projections hit this).
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
