@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from creditmart.functions import rate_pct
 from creditmart.operators.marts import settled_loans
+from creditmart.operators.ranking import running_totals
 
 # Attributes known when a loan is granted; outcome and servicing columns are never used.
 CATEGORICAL_FEATURES = ("grade", "sub_grade", "home_ownership", "verification_status", "purpose", "application_type")
@@ -81,12 +81,26 @@ def fit_default_model(silver: DataFrame, train_before: str = TRAIN_BEFORE, seed:
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
                                      elasticNetParam=0.0, standardization=False))
     model = Pipeline(stages=stages).fit(train)
-    auc = None
-    scored = model.transform(holdout)
-    if scored.limit(1).count():
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                            metricName="areaUnderROC").evaluate(scored)
-    return DefaultModel(model, auc, categorical, numeric)
+    scored = model.transform(holdout).select(vector_to_array("probability")[1].alias("score"), "label")
+    return DefaultModel(model, area_under_roc(scored), categorical, numeric)
+
+
+def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
+    """Exact area under the ROC curve: the chance that a random positive scores above a
+    random negative, ties counting half. Scores are reduced to distinct values with their
+    positive and negative counts, and negatives below each score come from a distributed
+    running total, so no step sorts all rows in one task. None without both classes."""
+    per_score = scored.groupBy(score).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    )
+    ranked = running_totals(per_score, [], [score], weight="neg", out="_neg_upto")
+    parts = ranked.agg(
+        F.sum(F.col("pos") * (F.col("_neg_upto") - F.col("neg") * 0.5)).alias("wins"),
+        F.sum("pos").alias("p"), F.sum("neg").alias("n"),
+    ).first()
+    if not parts or not parts["p"] or not parts["n"]:
+        return None
+    return float(parts["wins"]) / (float(parts["p"]) * float(parts["n"]))
 
 
 def expected_loss_by_grade(silver: DataFrame, scores: DataFrame) -> DataFrame:
