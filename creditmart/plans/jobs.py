@@ -22,6 +22,7 @@ from creditmart.operators import marts as mart_ops
 from creditmart.operators import quality
 from creditmart.operators import silver as silver_ops
 from creditmart.schema import BRONZE_COLUMNS, MART_NAMES, SILVER_COLUMNS
+from creditmart.session import cut_lineage
 from creditmart.sources.tables import POSITION_COLUMNS, read_parquet
 
 log = logging.getLogger(__name__)
@@ -112,7 +113,8 @@ def silver_clean(spark: SparkSession, paths: LakePaths, exclude: Sequence[str] =
     and a null profile. ``exclude`` names columns never imputed (e.g. ``is_default``)."""
     bronze = read_parquet(spark, paths.bronze)
     features = silver_ops.loan_features(bronze)
-    usable = silver_ops.drop_unusable(features)
+    # Parsed once into the checkpoint folder; the statistics and the write read it.
+    usable = cut_lineage(silver_ops.drop_unusable(features))
     filled, fills = silver_ops.impute_medians(usable, exclude)
     write_table(filled.select(*[c for c in SILVER_COLUMNS if c in filled.columns]), paths.silver)
     stored = read_parquet(spark, paths.silver)
@@ -237,3 +239,90 @@ def incremental_file_ingest(spark: SparkSession, raw: DataFrame, source: str, br
     write_manifest(spark, f"{manifest_dir.rstrip('/')}/run={run_id}", source, rows,
                    [c for c in BRONZE_COLUMNS if c in stored.columns] + ["source_file"], None, bronze_path)
     return stored
+
+
+# ---------------------------------------------------------------------------------------
+# Incremental marts: recompute only the mart groups that new files touch.
+
+# Per mart: the Silver columns that restrict its input rows, and the mart columns that
+# identify the groups built from them. grade_performance is restricted by sub-grade
+# alone, since its dominant band counts every loan of the sub-grade whatever its grade.
+_MART_SCOPE = {
+    "credit_summary": (("issue_year", "issue_quarter", "issue_month"), ("issue_year", "issue_quarter", "issue_month")),
+    "vintage_analysis": (("issue_year", "issue_quarter", "grade"), ("vintage_quarter", "grade")),
+    "grade_performance": (("sub_grade",), ("sub_grade",)),
+    "geo_distribution": (("addr_state",), ("addr_state",)),
+}
+
+
+def _mart_keys(name: str, rows: DataFrame) -> DataFrame:
+    """The mart-level keys of the groups that ``rows`` contribute to."""
+    silver_keys, _ = _MART_SCOPE[name]
+    keys = rows.select(*silver_keys).distinct()
+    if name == "vintage_analysis":
+        keys = keys.select(
+            F.concat(F.col("issue_year").cast("string"), F.lit("-Q"), F.col("issue_quarter").cast("string"))
+            .alias("vintage_quarter"), "grade", "issue_year", "issue_quarter")
+    return keys
+
+
+def incremental_mart_refresh(spark: SparkSession, raw: DataFrame, source: str, root: str,
+                             exclude: Sequence[str] = ()) -> DataFrame:
+    """Bring Bronze, the usable Silver rows and the four marts up to date with the
+    delivered files, recomputing only what new files change.
+
+    New files are ingested and their rows featurised and appended per file. Imputation
+    values are always recomputed over every usable row; when they differ from the stored
+    ones every mart is rebuilt, since filled values may move rows anywhere. Otherwise each
+    mart recomputes only the groups whose keys occur in the new rows, from all rows with
+    those keys, and keeps its other groups. Returns the Gold report.
+    """
+    r = root.rstrip("/")
+    bronze_path, usable_path, fills_path = f"{r}/bronze", f"{r}/silver_usable", f"{r}/imputation_values"
+    before = {x[0] for x in ingested_files(spark, f"{r}/ingested_files").collect()}
+    incremental_file_ingest(spark, raw, source, bronze_path, f"{r}/ingested_files", f"{r}/manifests")
+    bronze = read_parquet(spark, bronze_path)
+    done_files = {x[0] for x in bronze.select("source_file").distinct().collect()}
+    new_files = sorted(done_files - before)
+
+    if new_files:
+        fresh = silver_ops.drop_unusable(silver_ops.loan_features(bronze.where(F.col("source_file").isin(new_files))))
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file").parquet(usable_path))
+    usable = read_parquet(spark, usable_path)
+    values = silver_ops.imputation_values(usable.drop("source_file"), exclude)
+    current = {row["column"]: row["median"] for row in values.collect()}
+    try:
+        stored_fills = {row["column"]: row["median"] for row in read_parquet(spark, fills_path).collect()}
+    except FileNotFoundError:
+        stored_fills = None
+    types = {f.name: f.dataType for f in usable.schema.fields}
+    silver = usable.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in current.items()})
+
+    paths = {name: f"{r}/gold/{name}" for name in MART_NAMES}
+    full = stored_fills != current or not all(_exists(spark, p) for p in paths.values())
+    new_rows = silver.where(F.col("source_file").isin(new_files))
+    for name in MART_NAMES:
+        build = mart_ops.MART_BUILDERS[name]
+        if full:
+            fresh_mart = build(silver.drop("source_file"))
+        elif not new_files:
+            continue
+        else:
+            silver_keys, mart_keys = _MART_SCOPE[name]
+            touched = _mart_keys(name, new_rows)
+            scoped = silver.join(touched.select(*silver_keys), list(silver_keys), "left_semi")
+            redone = build(scoped.drop("source_file"))
+            kept = read_parquet(spark, paths[name]).join(touched.select(*mart_keys), list(mart_keys), "left_anti")
+            fresh_mart = cut_lineage(kept.unionByName(redone, allowMissingColumns=False))
+        write_mart(fresh_mart, name, paths[name])
+    write_table(values.coalesce(1), fills_path)
+    return mart_report(spark, {name: read_parquet(spark, p) for name, p in paths.items()})
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        read_parquet(spark, path)
+        return True
+    except FileNotFoundError:
+        return False

@@ -77,6 +77,12 @@ def incremental_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the marts with the delivered files not yet processed; returns the Gold report."""
+    root = lake_for(spark, source_dir).root + "/incremental_marts"
+    return jobs.incremental_mart_refresh(spark, raw_loans(spark, source_dir), table_path(source_dir, RAW_LOANS), root)
+
+
 def marts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report of the marts currently stored for ``source_dir``."""
     paths = lake_for(spark, source_dir)

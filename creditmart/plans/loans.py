@@ -266,9 +266,20 @@ def stratified_loan_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def default_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Modelled probability of default of every Silver loan (trained on pre-2016 loans)."""
+    """Modelled probability of default of every Silver loan (trained on pre-2016 loans).
+
+    The fitted pipeline is stored under the lake root for later scoring, and its
+    held-out area under the ROC curve is logged.
+    """
+    import logging
+
+    from creditmart.plans.layers import lake_for
+
     silver = silver_frame(spark, source_dir)
-    return risk_model.fit_default_model(silver).score(silver)
+    model = risk_model.fit_default_model(silver)
+    model.model.write().overwrite().save(f"{lake_for(spark, source_dir).root}/models/default_probability")
+    logging.getLogger(__name__).info("default model held-out AUC: %s", model.holdout_auc)
+    return model.score(silver)
 
 
 def expected_loss_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:

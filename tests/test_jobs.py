@@ -46,3 +46,24 @@ def test_incremental_ingest_matches_full_ingest(spark, scratch_dir):
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert spark.read.json(manifests).count() == 3
+
+
+def test_incremental_mart_refresh_equals_full_rebuild(spark, scratch_dir):
+    from creditmart.plans.loans import silver_frame
+
+    src = data_dir("sf0.001")
+    raw = raw_loans(spark, src)
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    root = f"{scratch_dir}/inc"
+    for upto in (len(files) // 3, 2 * len(files) // 3, len(files), len(files)):
+        jobs.incremental_mart_refresh(spark, raw.where(F.col("source_file").isin(files[:upto])), "raw", root)
+    full = jobs.build_marts(silver_frame(spark, src))
+    for name, want in full.items():
+        got = read_parquet(spark, f"{root}/gold/{name}")
+        cols = want.columns
+        rows_got = sorted(map(tuple, got.select(*cols).collect()), key=str)
+        rows_want = sorted(map(tuple, want.collect()), key=str)
+        assert len(rows_got) == len(rows_want), name
+        for a, b in zip(rows_got, rows_want):
+            for x, y in zip(a, b):
+                assert (x == y) or (isinstance(x, float) and abs(x - y) <= 1e-6 * max(1.0, abs(y))), (name, a, b)
