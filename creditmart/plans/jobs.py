@@ -14,7 +14,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.operators import bronze as bronze_ops
@@ -86,14 +86,14 @@ def bronze_ingest(spark: SparkSession, raw: DataFrame, source: str, paths: LakeP
     and re-sent copies removed (or, with ``sample_size`` N, the first N lines in file order),
     written over the previous Bronze, with a lineage manifest and a null profile.
 
-    The row count for the manifest is observed during the write, not by a second pass.
+    The manifest's row count comes from the written files' Parquet footers, not from a
+    second pass over the data.
     """
     bronze_ops.warn_absent(raw.columns)
     typed = bronze_ops.bronze_lines(raw, keep_position=False, sample_size=sample_size or None)
-    observed = Observation("bronze_rows")
-    write_table(typed.observe(observed, F.count(F.lit(1)).alias("rows")), paths.bronze)
-    rows = int(observed.get["rows"])
+    write_table(typed, paths.bronze)
     stored = read_parquet(spark, paths.bronze)
+    rows = stored.count()
     manifest = write_manifest(spark, paths.manifest, source, rows, stored.columns,
                               sample_size or None, paths.bronze)
     return BronzeResult(stored, manifest, quality.null_profile(stored), rows)
@@ -226,15 +226,14 @@ def incremental_file_ingest(spark: SparkSession, raw: DataFrame, source: str, br
     done = ingested_files(spark, registry)
     new_lines = raw.join(done, "source_file", "left_anti")
     typed = bronze_ops.bronze_lines(new_lines, keep_position=True).drop("line_no")
-    observed = Observation("incremental_rows")
-    files = typed.select("source_file").distinct()
-    batch = typed.observe(observed, F.count(F.lit(1)).alias("rows"))
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    files = new_lines.select("source_file").distinct()
+    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(bronze_path))
-    rows = int(observed.get["rows"] or 0)
     run_at = dt.datetime.now(dt.timezone.utc)
     files.withColumn("ingested_at", F.lit(run_at)).write.mode("append").parquet(registry)
     stored = read_parquet(spark, bronze_path)
+    # Rows this run wrote, counted from the Parquet footers of its files' partitions.
+    rows = stored.join(F.broadcast(files), "source_file", "left_semi").count() if files.take(1) else 0
     run_id = run_at.strftime("%Y%m%dT%H%M%S%fZ")
     write_manifest(spark, f"{manifest_dir.rstrip('/')}/run={run_id}", source, rows,
                    [c for c in BRONZE_COLUMNS if c in stored.columns] + ["source_file"], None, bronze_path)
