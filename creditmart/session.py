@@ -2,8 +2,8 @@
 
 Stored layers go under a lake root: the session setting ``spark.creditmart.lake`` when
 given, else a ``creditmart`` folder in the session's warehouse directory, which on a
-cluster is shared storage. Lineage is cut with ``checkpoint()`` into the folder named by
-``spark.checkpoint.dir``; the jobs read that setting and never set it themselves.
+cluster is shared storage. Lineage is cut by writing a Parquet table into the folder named
+by ``spark.checkpoint.dir``; the jobs read that setting and never set it themselves.
 """
 
 from __future__ import annotations
