@@ -1,15 +1,17 @@
 """Session settings the jobs rely on, and where they store their tables.
 
 Stored layers go under a lake root: the session setting ``spark.creditmart.lake`` when
-given, else a ``creditmart`` folder in the session's warehouse directory, which on a
-cluster is shared storage. Lineage is cut by writing a Parquet table into the folder named
-by ``spark.checkpoint.dir``; the jobs read that setting and never set it themselves.
+given, else a ``creditmart`` folder in the session's warehouse directory; on a cluster both
+have to be shared storage. Lineage is cut by writing a Parquet table into the folder named by
+``spark.checkpoint.dir``; the jobs read that setting and never set it themselves.
 """
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.creditmart.lake"
@@ -23,34 +25,40 @@ def lake_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
+def work_dir(spark: SparkSession) -> str:
+    """Shared folder for intermediate tables: the one that ``spark.checkpoint.dir`` names, else
+    a ``checkpoints`` folder in the warehouse, which the session's tables are shared through."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints").rstrip("/")
+
+
+_written: list[str] = []
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
-    back, so later steps, and retries after a lost executor, start from it instead of
-    recomputing its whole plan. The table is computed once and read with column pruning.
+    """Materialise ``df`` as a Parquet table in the shared work folder and read it back, so
+    later steps, and retries after a lost executor, start from it instead of recomputing its
+    whole plan. The table is computed once and read with column pruning.
 
-    Without a checkpoint folder the table is persisted instead, which still avoids
-    recomputation while the executors holding it live.
+    The table lives until :func:`release_tables`, which also runs when Python ends.
     """
     spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if not root:
-        return df.persist()
-    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/tables-{uuid.uuid4().hex}"
+    _written.append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_tables() -> None:
+    """Delete the intermediate tables that this process has written. DataFrames that still
+    read them can't be used afterwards."""
+    jvm = SparkContext._jvm
+    while _written and jvm is not None:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
+
+
+atexit.register(release_tables)
 
 
 def build_session(master: str = "local[*]", app: str = "creditmart", conf: dict[str, str] | None = None) -> SparkSession:
@@ -71,6 +79,4 @@ def build_session(master: str = "local[*]", app: str = "creditmart", conf: dict[
     )
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    checkpoint_dir(spark)
-    return spark
+    return builder.getOrCreate()
