@@ -21,11 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from creditmart.llm.token_counts import load_tokenizer, tokenizer_file
-from creditmart.llm.words import WordTable, arrow_columns, count_words, frequent_from, hash_words, split_words, steps
+from creditmart.llm.words import (
+    arrow_columns,
+    count_words,
+    find_words,
+    frequent_from,
+    hash_words,
+    spans,
+    split_words,
+    steps,
+)
 from creditmart.session import cut_lineage
 
-#: Ids in the broadcast table, two or four bytes each, besides 12 bytes for each of its words.
-TABLE_IDS = 12_000_000
+#: Size of the broadcast table in units of 4 bytes: one for each id, and four for each word.
+TABLE_SIZE = 10_000_000
 
 
 def _encode_words(model, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,39 +58,39 @@ def word_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     return words.mapInArrow(encode, "word string, n long, ids array<int>")
 
 
-def encode(docs: DataFrame, tokenizer: str, out: str = "token_ids", table_ids: int = TABLE_IDS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, out: str = "token_ids", table_size: int = TABLE_SIZE) -> DataFrame:
     """Add the ids of ``text``, without special tokens around it, as an array column ``out``.
     ``tokenizer`` is the content of a tokenizers JSON file whose pre-tokenizer splits at white
     space. Special tokens written out in a text are encoded as such, the library's default."""
     words = cut_lineage(word_ids(docs, tokenizer))
-    size = F.size("ids") + 3
-    least = frequent_from(words, size, table_ids)
+    least = frequent_from(words, F.size("ids") + 4, table_size)
     frequent = arrow_columns(words.where(F.col("n") >= least).select(F.xxhash64("word").alias("hash"), "ids"))
     lists = frequent["ids"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    table = WordTable(frequent["hash"].to_numpy().view(np.uint64))
-    starts, counts = lists.offsets.to_numpy()[:-1][table.order], pc.list_value_length(lists).to_numpy()[table.order]
-    shared = docs.sparkSession.sparkContext.broadcast((table, starts, counts, lists.values.to_numpy()))
+    hashes = frequent["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    starts, counts = lists.offsets.to_numpy()[:-1][order], pc.list_value_length(lists).to_numpy()[order]
+    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], starts, counts, lists.values.to_numpy()))
 
     def join_ids(batches):
         table, starts, counts, pool = shared.value
         model = load_tokenizer(tokenizer)
         for batch in steps(batches, "text"):
             found = split_words(batch.column("text"), lower=False)
-            places = table.find(hash_words(found.distinct))
-            new = np.flatnonzero(places < 0)
+            places = find_words(table, hash_words(found.distinct))
+            old, new = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
             ids, n = _encode_words(model, found.distinct.take(pa.array(new)))
-            # Where each distinct word's ids start in the table's pool followed by the new ids.
-            start, length = np.empty(len(places), np.int64), np.empty(len(places), np.int64)
-            old = places >= 0
-            start[old], length[old] = starts[places[old]], counts[places[old]]
-            start[new], length[new] = len(pool) + np.cumsum(n) - n, n
-            own = np.concatenate([pool, ids])
+            # The ids of this step's distinct words, those from the table first.
+            length = np.empty(len(places), np.int64)
+            length[old], length[new] = counts[places[old]], n
+            own = np.concatenate([pool[spans(starts[places[old]], length[old])], ids])
+            turn = np.concatenate([old, new])
+            start = np.empty(len(places), np.int64)
+            start[turn] = np.cumsum(length[turn]) - length[turn]
             each = length[found.codes]
-            ends = np.concatenate([[0], np.cumsum(each)])
-            at = np.repeat(start[found.codes] - ends[:-1], each) + np.arange(ends[-1])
-            lists = pa.ListArray.from_arrays(pa.array(ends[found.bounds()], pa.int32()), pa.array(own[at]))
-            yield batch.append_column(out, lists)
+            ends = np.concatenate([[0], np.cumsum(each)])[found.bounds()]
+            joined = own[spans(start[found.codes], each)]
+            yield batch.append_column(out, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined)))
 
     texts = docs.drop(out).withColumn("text", F.col("text").cast("string"))
     return texts.mapInArrow(join_ids, StructType([*texts.schema.fields, StructField(out, ArrayType(IntegerType()))]))

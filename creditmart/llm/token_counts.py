@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creditmart.llm.words import WordTable, arrow_columns, count_words, frequent_from, hash_words, split_words, steps
+from creditmart.llm.words import arrow_columns, count_words, find_words, frequent_from, hash_words, split_words, steps
 from creditmart.session import cut_lineage
 
 #: Pre-tokens in the broadcast table, 12 bytes each.
-TABLE_WORDS = 4_000_000
+TABLE_WORDS = 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,14 +57,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_words: int = TABLE_WORDS
     words = cut_lineage(count_words(docs, lower=False).mapInArrow(pieces, "word string, n long, pieces int"))
     least = frequent_from(words, F.lit(1), table_words)
     frequent = arrow_columns(words.where(F.col("n") >= least).select(F.xxhash64("word").alias("hash"), "pieces"))
-    table = WordTable(frequent["hash"].to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((table, frequent["pieces"].to_numpy()[table.order]))
+    hashes = frequent["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    shared = spark.sparkContext.broadcast((hashes[order], frequent["pieces"].to_numpy()[order]))
 
     def known(batches):
         table, pieces = shared.value
         for batch in steps(batches, "text"):
             found = split_words(batch.column("text"), lower=False)
-            places = table.find(hash_words(found.distinct))
+            places = find_words(table, hash_words(found.distinct))
             each = np.where(places >= 0, pieces[places] if len(pieces) else 0, 0)
             sums = np.bincount(found.rows, each[found.codes], len(batch)).astype(np.int64)
             rare = places[found.codes] < 0

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text that one step holds in a Python worker. A longer single text is a step of its own.
-STEP_BYTES = 12 << 20
+STEP_BYTES = 8 << 20
 
 
 @dataclass
@@ -102,21 +102,20 @@ def frequent_from(words: DataFrame, size: Column, max_size: int) -> int:
     return 1 << min(least, 62)
 
 
-class WordTable:
-    """Values of words, found by the words' 64-bit hashes; small enough to be broadcast."""
+def find_words(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, its place in ``table`` (ascending hashes of words), or -1 if it isn't there."""
+    if not len(table):
+        return np.full(len(hashes), -1)
+    asked = np.argsort(hashes)  # in order, lookups run through memory once
+    places = np.empty(len(hashes), np.int64)
+    places[asked] = np.minimum(np.searchsorted(table, hashes[asked]), len(table) - 1)
+    return np.where(table[places] == hashes, places, -1)
 
-    def __init__(self, hashes: np.ndarray):
-        order = np.argsort(hashes)
-        self.hashes, self.order = hashes[order], order
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """For each hash, the place in the sorted table, or -1 for a word that it lacks."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        asked = np.argsort(hashes)  # in order, lookups run through memory once
-        places = np.empty(len(hashes), np.int64)
-        places[asked] = np.minimum(np.searchsorted(self.hashes, hashes[asked]), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, places, -1)
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of spans of an array, one span after another."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def arrow_columns(df: DataFrame) -> dict[str, pa.ChunkedArray]:
