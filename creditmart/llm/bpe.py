@@ -13,6 +13,8 @@ an empty result.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,11 +39,15 @@ from creditmart.session import cut_lineage
 TABLE_SIZE = 10_000_000
 
 
-def _encode_words(model, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(model, words: pa.Array, at_once: int = 4096) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the words, one after another, and how many each has."""
-    ids = [x.ids for x in model.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-    counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter((i for x in ids for i in x), np.int32, int(counts.sum())), counts
+    ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    for start in range(0, len(words), at_once):  # the library's results are large
+        coded = model.encode_batch_fast(words.slice(start, at_once).to_pylist(), add_special_tokens=False)
+        parts = [x.ids for x in coded]
+        counts.append(np.fromiter(map(len, parts), np.int64, len(parts)))
+        ids.append(np.fromiter(chain.from_iterable(parts), np.int32, int(counts[-1].sum())))
+    return np.concatenate(ids), np.concatenate(counts)
 
 
 def word_ids(docs: DataFrame, tokenizer: str) -> DataFrame:

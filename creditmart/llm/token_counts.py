@@ -35,7 +35,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def load_tokenizer(content: str) -> Tokenizer:
-    """A tokenizer that neither cuts nor pads texts."""
+    """A tokenizer that neither cuts nor pads texts, and keeps to the one core that its task has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text that one step holds in a Python worker. A longer single text is a step of its own.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 
 
 @dataclass
@@ -62,6 +62,7 @@ def steps(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = STE
             end = max(start + 1, int(np.searchsorted(sizes, before + max_bytes, side="right")))
             yield batch.slice(start, end - start)
             start, before = end, int(sizes[end - 1])
+            pa.default_memory_pool().release_unused()
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
