@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from creditmart.llm.token_counts import load_tokenizer, tokenizer_file
 from creditmart.llm.words import (
@@ -64,10 +64,8 @@ def word_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     return words.mapInArrow(encode, "word string, n long, ids array<int>")
 
 
-def encode(docs: DataFrame, tokenizer: str, out: str = "token_ids", table_size: int = TABLE_SIZE) -> DataFrame:
-    """Add the ids of ``text``, without special tokens around it, as an array column ``out``.
-    ``tokenizer`` is the content of a tokenizers JSON file whose pre-tokenizer splits at white
-    space. Special tokens written out in a text are encoded as such, the library's default."""
+def _encoder(docs: DataFrame, tokenizer: str, out: str, table_size: int):
+    """A function over record batches that adds the ids of their texts, for the words of ``docs``."""
     words = cut_lineage(word_ids(docs, tokenizer))
     least = frequent_from(words, F.size("ids") + 4, table_size)
     frequent = arrow_columns(words.where(F.col("n") >= least).select(F.xxhash64("word").alias("hash"), "ids"))
@@ -98,14 +96,11 @@ def encode(docs: DataFrame, tokenizer: str, out: str = "token_ids", table_size:
             joined = own[spans(start[found.codes], each)]
             yield batch.append_column(out, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined)))
 
-    texts = docs.drop(out).withColumn("text", F.col("text").cast("string"))
-    return texts.mapInArrow(join_ids, StructType([*texts.schema.fields, StructField(out, ArrayType(IntegerType()))]))
+    return join_ids
 
 
-def decode(coded: DataFrame, tokenizer: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """Add the text of an array column of ids as ``out``, special tokens included: ids are
-    joined with the vocabulary's pieces, and pieces with one space, as the library does for a
-    tokenizer that has no decoder of its own."""
+def _decoder(tokenizer: str, ids: str, out: str):
+    """A function over record batches that adds the text of their ids."""
     model = load_tokenizer(tokenizer)
     if model.decoder is not None:
         raise ValueError("this tokenizer has a decoder of its own")
@@ -121,8 +116,35 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "token_ids", out: str =
             words = pa.ListArray.from_arrays(lists.offsets, table.take(lists.values))
             yield batch.append_column(out, pc.fill_null(pc.binary_join(words, " "), ""))
 
+    return join_pieces
+
+
+def _with_column(df: DataFrame, name: str, kind: DataType) -> StructType:
+    return StructType([*df.schema.fields, StructField(name, kind)])
+
+
+def encode(docs: DataFrame, tokenizer: str, out: str = "token_ids", table_size: int = TABLE_SIZE) -> DataFrame:
+    """Add the ids of ``text``, without special tokens around it, as an array column ``out``.
+    ``tokenizer`` is the content of a tokenizers JSON file whose pre-tokenizer splits at white
+    space. Special tokens written out in a text are encoded as such, the library's default."""
+    texts = docs.drop(out).withColumn("text", F.col("text").cast("string"))
+    return texts.mapInArrow(_encoder(texts, tokenizer, out, table_size), _with_column(texts, out, ArrayType(IntegerType())))
+
+
+def decode(coded: DataFrame, tokenizer: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
+    """Add the text of an array column of ids as ``out``, special tokens included: ids are
+    joined with the vocabulary's pieces, and pieces with one space, as the library does for a
+    tokenizer that has no decoder of its own."""
     coded = coded.drop(out)
-    return coded.mapInArrow(join_pieces, StructType([*coded.schema.fields, StructField(out, StringType())]))
+    return coded.mapInArrow(_decoder(tokenizer, ids, out), _with_column(coded, out, StringType()))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, table_size: int = TABLE_SIZE) -> DataFrame:
+    """Both in one pass over the texts: adds ``token_ids`` and ``decoded``."""
+    texts = docs.drop("token_ids", "decoded").withColumn("text", F.col("text").cast("string"))
+    add_ids, add_text = _encoder(texts, tokenizer, "token_ids", table_size), _decoder(tokenizer, "token_ids", "decoded")
+    fields = [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())]
+    return texts.mapInArrow(lambda batches: add_text(add_ids(batches)), StructType([*texts.schema.fields, *fields]))
 
 
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,7 +152,7 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     ids_sha256, decoded_sha256``."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode(encode(docs, tokenizer).drop("text"), tokenizer)
+    decoded = encode_and_decode(docs, tokenizer)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",
