@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.llm.components import connected_components
@@ -87,6 +87,12 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, values: int = SIGNATURE_VAL
     return out
 
 
+def digests(signature: np.ndarray) -> np.ndarray:
+    """The lowest four bits of each value of signatures, 16 values to a long."""
+    low = (signature & 15).astype(np.uint64).reshape(len(signature), -1, 16)
+    return (low << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
 def chunk_keys(signature: np.ndarray, chunks: int = CHUNKS) -> np.ndarray:
     """Keys under which signatures are filed: one for each chunk and value of it left out."""
     keys = []
@@ -101,7 +107,7 @@ def chunk_keys(signature: np.ndarray, chunks: int = CHUNKS) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, set_id, signature`` of each document. Equal sets have equal
+    """``doc_id, text_hash, n_shingles, set_id, signature, digest`` of each document. Equal sets have equal
     ``set_id``, the sum and the mixed sum of their hashes; an empty set has none."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,13 +115,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
             sets, bounds = shingle_sets(batch.column("text"))
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            set_id, packed = np.full(len(sizes), None, object), np.full(len(sizes), None, object)
+            set_id, packed, digest = (np.full(len(sizes), None, object) for _ in range(3))
             if len(full):
                 edges = np.append(bounds[full], len(sets))
                 sums = np.stack([np.add.reduceat(sets, edges[:-1]), np.add.reduceat(_mixed(sets), edges[:-1])], axis=1)
                 marks = signatures(sets, edges)
                 set_id[full] = [x.tobytes() for x in sums]
                 packed[full] = [x.tobytes() for x in marks]
+                digest[full] = digests(marks).tolist()
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -123,14 +130,16 @@ def document_sets(docs: DataFrame) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(set_id, pa.binary()),
                     pa.array(packed, pa.binary()),
+                    pa.array(digest, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "signature"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "signature", "digest"],
             )
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     text = F.col("text").cast("string")
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    return texts.mapInArrow(describe, f"doc_id {ids}, text_hash long, n_shingles long, set_id binary, signature binary")
+    kinds = f"doc_id {ids}, text_hash long, n_shingles long, set_id binary, signature binary, digest array<long>"
+    return texts.mapInArrow(describe, kinds)
 
 
 def _filed(classes: DataFrame) -> DataFrame:
@@ -147,6 +156,17 @@ def _filed(classes: DataFrame) -> DataFrame:
     return classes.select("node", "signature").mapInArrow(file, "key long, node long")
 
 
+def _digests_differ(one: str, other: str) -> Column:
+    """In how many of their 64 values two digests differ: at most as many as the signatures.
+    A digest holds four bits of each value, 16 values to a long."""
+    parts = []
+    for i in range(SIGNATURE_VALUES // 16):
+        apart = f"({one}[{i}] ^ {other}[{i}])"
+        any_bit = f"({apart} | shiftright({apart}, 1) | shiftright({apart}, 2) | shiftright({apart}, 3))"
+        parts.append(f"bit_count({any_bit} & {0x1111111111111111}L)")
+    return F.expr(" + ".join(parts))
+
+
 def _close(pairs: DataFrame, classes: DataFrame, most: int = MOST_DIFFERENT) -> DataFrame:
     """The pairs ``a, b`` whose signatures differ in at most ``most`` values."""
 
@@ -222,12 +242,14 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
     main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("components"))
     main = cut_lineage(main.where("components > 1").select("key", F.col("most.component").alias("main")))
-    open_files = cut_lineage(placed.join(main, "key"))
-    outside = open_files.where("component != main").select("key", F.col("node").alias("x"), F.col("component").alias("x_part"))
+    open_files = cut_lineage(placed.join(main, "key").join(classes.select("node", "digest"), "node"))
+    outside = open_files.where("component != main").selectExpr("key", "node x", "component x_part", "digest x_digest")
     rest = (
-        outside.join(open_files.select("key", F.col("node").alias("y"), F.col("component").alias("y_part"), "main"), "key")
-        # Two classes outside the main component meet twice; one of the two is enough.
+        outside.join(open_files.selectExpr("key", "node y", "component y_part", "digest y_digest", "main"), "key")
+        # Two classes outside the main component meet twice; one of the two is enough. Most
+        # classes that merely share a passage are told apart here, before a pair is made.
         .where("x_part != y_part and (y_part = main or x < y)")
+        .where(_digests_differ("x_digest", "y_digest") <= MOST_DIFFERENT)
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
@@ -248,10 +270,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = (
         sets.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first(F.struct("signature", "digest")).alias("marks"))
     )
     classes = cut_lineage(
-        grouped.select("set_id", "least", "one.text_hash", F.col("one.doc_id").alias("member"), "signature").withColumn(
+        grouped.select("set_id", "least", "one.text_hash", F.col("one.doc_id").alias("member"), "marks.*").withColumn(
             "node", F.monotonically_increasing_id()
         )
     )
