@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.operators.joins import join_checked
+from creditmart.session import cut_lineage
+
 
 def running_totals(
     df: DataFrame,
@@ -26,14 +29,15 @@ def running_totals(
     """Add ``out``: the sum of ``weight`` (1 per row if None) over the rows of the same
     group up to and including this one, in ``order_cols`` order.
 
-    The order keys must be unique within a group for the total to be well defined.
-    The offset table has at most ``slices + groups`` rows, so its broadcast is bounded.
+    The order keys must be unique within a group for the total to be well defined. The
+    sliced rows are stored once: range boundaries are sampled, so slicing anew for the
+    offsets could cut elsewhere.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols, order_cols = list(group_cols), list(order_cols)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    sliced = (
+    sliced = cut_lineage(
         df.repartitionByRange(n, *group_cols, *order_cols)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_w", w)
@@ -49,7 +53,7 @@ def running_totals(
     offsets = totals.select(
         "_slice", *group_cols, F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset")
     )
-    joined = local.join(F.broadcast(offsets), ["_slice", *group_cols])
+    joined = join_checked(local, offsets, ["_slice", *group_cols])
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_w", "_local", "_offset")
 
 
@@ -58,7 +62,6 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     quantiles: Sequence[float],
-    few_groups: bool = True,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, with linear interpolation between the
     closest ranks (position ``(n - 1) * q`` over the sorted non-null values).
@@ -87,8 +90,7 @@ def exact_quantiles(
         *[F.ceil((F.col("n") - 1) * F.lit(q)).alias(f"_hi{i}") for i, q in enumerate(quantiles)],
         *[((F.col("n") - 1) * F.lit(q)).alias(f"_pos{i}") for i, q in enumerate(quantiles)],
     )
-    # One row per group: a small side when groups are few, left to adaptive execution otherwise.
-    hit = ranked.join(F.broadcast(targets) if few_groups else targets, group_cols)
+    hit = join_checked(ranked, targets, group_cols)
     start = F.col("_end") - F.col("_cnt")
 
     def covers(rank: Column) -> Column:

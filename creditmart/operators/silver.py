@@ -201,7 +201,9 @@ def impute_medians(
     a warning says so, and ``exclude=("is_default",)`` prevents it.
     """
     plan = imputation_values(usable, exclude, max_share).collect()
-    fills = {r["column"]: r["median"] for r in plan if r["median"] is not None}
+    fills = {r["column"]: r["median"] for r in plan}
+    if missing := [column for column, median in fills.items() if median is None]:
+        raise RuntimeError(f"no median found for columns that have values: {', '.join(missing)}")
     if "is_default" in fills:
         msg = f"is_default imputed with {fills['is_default']:g}: active loans are counted as settled"
         warnings.warn(msg, UserWarning, stacklevel=2)
