@@ -1,13 +1,13 @@
 """Structured Streaming jobs over the servicer's status feed.
 
-The current-status table is kept as per-batch partial aggregates. Each micro-batch
-of deduplicated messages is reduced to one row per loan (latest status by event time,
-latest known payments, message count) and written to its own ``batch_id`` folder with
-overwrite, so replaying a batch after a restart rewrites the same folder instead of
-adding to it. Reading the table merges the partial rows per loan with the same
-aggregates; they are associative, so any batch split gives the same table. Re-sent
-copies share their arrival time, and the stream is read in arrival order, so a
-deduplication state bounded by a watermark on ``received_at`` catches every copy.
+The current-status table holds one row per loan, in buckets by loan. Messages may arrive in
+any order and any time late, so no watermark decides what counts: the ids of all messages
+taken are kept by month of ``reported_at``, which re-sent copies share, and each micro-batch is
+compared with the months that it touches. What remains is reduced to one row per loan and
+merged into the buckets that it touches.
+
+A row also keeps its state before the last batch that changed it. If a batch is replayed after a
+stop, it is merged into that earlier state, so no message counts twice.
 """
 
 from __future__ import annotations
@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.operators import feed as feed_ops
+from creditmart.session import cut_lineage
+from creditmart.sources.tables import read_parquet
+
+#: Parts of the current-status table; a batch rewrites those that its loans fall in.
+STATUS_BUCKETS = 16
 
 FEED_SCHEMA = (
     "event_id long, loan_id string, reported_at timestamp, received_at timestamp, loan_status string, "
@@ -35,42 +40,26 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def deduplicated_messages(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
-    """Valid, normalised feed messages with re-sent copies dropped.
-
-    Copies are exact, so they share ``received_at``; deduplication state is kept only
-    until the arrival watermark passes ``copy_delay``.
-    """
-    normalised = feed_ops.normalise_feed(stream)
-    return (
-        normalised.withWatermark("received_at", copy_delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .where(F.col("status").isNotNull())
-    )
+PAYMENT_COLUMNS = ("total_pymnt", "recoveries", "last_pymnt_d")
 
 
-def merge_status_parts(parts: DataFrame) -> DataFrame:
-    """The current-status table from partial per-loan rows: the latest row wins by
-    (reported_at, received_at, event_id), payment fields by their latest known value,
-    and message counts add up."""
+def combine_parts(parts: DataFrame) -> DataFrame:
+    """One partial row per loan from several: the latest row wins by (reported_at, received_at,
+    event_id), payment fields by their latest known value, and message counts add up."""
     order = F.struct("reported_at", "_received_at", "event_id")
+    latest = F.max(F.struct(order.alias("k"), F.col("status").alias("v"))).alias("_latest")
+    known = [
+        F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(f"_k_{c}").alias("k"), F.col(c).alias("v")))).alias(f"_{c}")
+        for c in PAYMENT_COLUMNS
+    ]
+    merged = parts.groupBy("loan_id").agg(latest, *known, F.sum("reports").cast("long").alias("reports"))
+    payments = [x for c in PAYMENT_COLUMNS for x in (F.col(f"_{c}.v").alias(c), F.col(f"_{c}.k").alias(f"_k_{c}"))]
+    return merged.select("loan_id", F.col("_latest.v").alias("status"), "_latest.k.*", *payments, "reports")
 
-    def latest(col: str) -> F.Column:
-        return F.max(F.struct(order.alias("k"), F.col(col).alias("v")))["v"]
-
-    def latest_known(col: str, key: str) -> F.Column:
-        return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col(key).alias("k"), F.col(col).alias("v"))))["v"]
 
-    merged = parts.groupBy("loan_id").agg(
-        latest("status").alias("status"),
-        latest("reported_at").alias("reported_at"),
-        latest("event_id").alias("event_id"),
-        latest_known("total_pymnt", "_k_total_pymnt").alias("total_pymnt"),
-        latest_known("recoveries", "_k_recoveries").alias("recoveries"),
-        latest_known("last_pymnt_d", "_k_last_pymnt_d").alias("last_pymnt_d"),
-        F.sum("reports").cast("long").alias("reports"),
-    )
-    return merged.select(*feed_ops.CURRENT_STATUS_COLUMNS)
+def merge_status_parts(parts: DataFrame) -> DataFrame:
+    """The current-status table from partial per-loan rows."""
+    return combine_parts(parts).select(*feed_ops.CURRENT_STATUS_COLUMNS)
 
 
 def status_parts(messages: DataFrame) -> DataFrame:
@@ -101,32 +90,82 @@ def status_parts(messages: DataFrame) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return read_parquet(spark, path)
+    except FileNotFoundError:
+        return None
+
+
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows``, replacing the partitions that they fall in and no others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
+
+
+def apply_batch(batch: DataFrame, batch_id: int, table_path: str, buckets: int = STATUS_BUCKETS) -> None:
+    """Merge one micro-batch of feed messages into the table at ``table_path``."""
+    spark, root = batch.sparkSession, table_path.rstrip("/")
+    month = F.coalesce(F.date_format("reported_at", "yyyy-MM"), F.lit("none"))
+    messages = feed_ops.normalise_feed(batch).where(F.col("status").isNotNull()).dropDuplicates(["event_id"])
+    messages = cut_lineage(messages.withColumn("month", month))
+    seen = _stored(spark, f"{root}/seen")
+    if seen is not None:
+        months = [r[0] for r in messages.select("month").distinct().collect()]  # twelve for each year of the feed
+        others = seen.where(F.col("month").isin(months) & (F.col("batch_id") != batch_id))
+        messages = cut_lineage(messages.join(others.select("event_id"), "event_id", "left_anti"))
+
+    bucket = F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
+    new = status_parts(messages)
+    columns = new.columns
+    rows = F.struct(*columns)
+    new = cut_lineage(new.withColumn("bucket", bucket))
+    stored = _stored(spark, f"{root}/loans")
+    if stored is None:
+        old = new.select("loan_id", "bucket", rows.alias("before")).limit(0)
+    else:
+        # The state without this batch, in the buckets that it touches.
+        touched = stored.join(F.broadcast(new.select("bucket").distinct()), "bucket", "left_semi")
+        state = F.when(F.col("batch_id") == batch_id, F.col("before")).otherwise(rows)
+        old = touched.select("loan_id", "bucket", state.alias("before"), F.col("before").alias("earlier"), "batch_id")
+    old = cut_lineage(old)
+    merged = combine_parts(old.where("before is not null").select("before.*").unionByName(new.drop("bucket")))
+    changed = new.select("loan_id", F.lit(True).alias("changed"))
+    merged = merged.join(changed, "loan_id", "left").join(old.drop("bucket"), "loan_id", "left")
+    if stored is None:
+        kept = F.lit(batch_id), F.col("before")
+    else:
+        kept = (
+            F.when(F.col("changed"), F.lit(batch_id)).otherwise(F.col("batch_id")),
+            F.when(F.col("changed"), F.col("before")).otherwise(F.col("earlier")),
+        )
+    table = merged.select(*columns, kept[0].cast("long").alias("_batch"), kept[1].alias("_before"), bucket.alias("bucket"))
+    table = table.withColumnsRenamed({"_batch": "batch_id", "_before": "before"})
+    # Ids first: if the job stops in between, the replayed batch ignores its own ids.
+    _replace_partitions(messages.select("event_id", "month", F.lit(batch_id).cast("long").alias("batch_id")), f"{root}/seen", "month", "batch_id")
+    _replace_partitions(cut_lineage(table).repartition("bucket"), f"{root}/loans", "bucket")
+
+
 def start_status_upsert(stream: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the job that keeps the current-status table at ``table_path`` up to date.
-
-    Progress and deduplication state are checkpointed at ``checkpoint``; each batch's
-    partial rows go to ``table_path/batch_id=<id>``, replaced if the batch is replayed.
-    """
-    messages = deduplicated_messages(stream)
+    """Start the job that keeps the current-status table at ``table_path`` up to date. Its
+    progress is checkpointed at ``checkpoint``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        parts = status_parts(batch)
-        parts.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        apply_batch(batch, batch_id, table_path)
 
-    writer = messages.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_current_status(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-status table kept by :func:`start_status_upsert`."""
-    try:
-        parts = spark.read.parquet(table_path)
-    except Exception:
+    """The current-status table kept by :func:`start_status_upsert`; empty before its first batch."""
+    stored = _stored(spark, f"{table_path.rstrip('/')}/loans")
+    if stored is None:
         return spark.createDataFrame([], "loan_id string, status string, reported_at timestamp, event_id long, "
                                          "total_pymnt double, recoveries double, last_pymnt_d string, reports long")
-    return merge_status_parts(parts.drop("batch_id"))
+    return stored.select(*feed_ops.CURRENT_STATUS_COLUMNS)
 
 
 def live_status_counts(current: DataFrame) -> DataFrame:

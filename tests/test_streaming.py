@@ -50,6 +50,22 @@ def test_stream_upsert_survives_restart(spark, scratch_dir):
     assert counts.agg(F.sum("loans")).first()[0] == want.count()
 
 
+def test_no_message_is_lost_in_any_order(spark, scratch_dir):
+    feed = loan_status_feed(spark, data_dir("sf0.001"))
+    folder, table, checkpoint = f"{scratch_dir}/feed", f"{scratch_dir}/current", f"{scratch_dir}/ckpt"
+    feed.repartition(3, F.rand(1)).write.parquet(folder)
+    stream_ops.start_status_upsert(stream_ops.read_feed_stream(spark, folder, 1), table, checkpoint).awaitTermination()
+    want = feed_ops.current_status(feed_ops.feed_dedup(feed))
+    wanted = [tuple(r) for r in want.collect()]
+    # A batch that is replayed after a stop doesn't count twice.
+    last = spark.read.parquet(sorted(spark.read.parquet(folder).inputFiles())[0])
+    stream_ops.apply_batch(last, 7, table)
+    stream_ops.apply_batch(last, 7, table)
+    got = stream_ops.read_current_status(spark, table)
+    assert_same_rows([tuple(r) for r in got.collect()], wanted, got.columns)
+    assert got.select("loan_id").distinct().count() == got.count() == len(wanted)
+
+
 def test_status_parts_merge_in_any_split(spark):
     # Made-up messages of one loan, split in two batches out of event order.
     import datetime as dt
