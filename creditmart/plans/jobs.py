@@ -275,19 +275,25 @@ def incremental_mart_refresh(spark: SparkSession, raw: DataFrame, source: str, r
     ones every mart is rebuilt, since filled values may move rows anywhere. Otherwise each
     mart recomputes only the groups whose keys occur in the new rows, from all rows with
     those keys, and keeps its other groups. Returns the Gold report.
+
+    Each step keeps its own record of the files that it has taken in, written after the step has
+    committed. A rerun after a stop therefore resumes each step with the files that it lacks.
     """
     r = root.rstrip("/")
     bronze_path, usable_path, fills_path = f"{r}/bronze", f"{r}/silver_usable", f"{r}/imputation_values"
-    before = {x[0] for x in ingested_files(spark, f"{r}/ingested_files").collect()}
     incremental_file_ingest(spark, raw, source, bronze_path, f"{r}/ingested_files", f"{r}/manifests")
     bronze = read_parquet(spark, bronze_path)
-    done_files = {x[0] for x in bronze.select("source_file").distinct().collect()}
-    new_files = sorted(done_files - before)
+    ingested = ingested_files(spark, f"{r}/ingested_files")
+
+    def pending(record: str) -> DataFrame:
+        return cut_lineage(ingested.join(ingested_files(spark, record), "source_file", "left_anti"))
 
-    if new_files:
-        fresh = silver_ops.drop_unusable(silver_ops.loan_features(bronze.where(F.col("source_file").isin(new_files))))
+    new_files = pending(f"{r}/silver_files")
+    if new_files.take(1):
+        fresh = silver_ops.drop_unusable(silver_ops.loan_features(bronze.join(new_files, "source_file", "left_semi")))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(usable_path))
+        new_files.write.mode("append").parquet(f"{r}/silver_files")
     usable = read_parquet(spark, usable_path)
     values = silver_ops.imputation_values(usable.drop("source_file"), exclude)
     current = {row["column"]: row["median"] for row in values.collect()}
@@ -300,12 +306,13 @@ def incremental_mart_refresh(spark: SparkSession, raw: DataFrame, source: str, r
 
     paths = {name: f"{r}/gold/{name}" for name in MART_NAMES}
     full = stored_fills != current or not all(_exists(spark, p) for p in paths.values())
-    new_rows = silver.where(F.col("source_file").isin(new_files))
     for name in MART_NAMES:
         build = mart_ops.MART_BUILDERS[name]
+        new_files = pending(f"{r}/mart_files/{name}")
+        new_rows = silver.join(new_files, "source_file", "left_semi")
         if full:
             fresh_mart = build(silver.drop("source_file"))
-        elif not new_files:
+        elif not new_files.take(1):
             continue
         else:
             silver_keys, mart_keys = _MART_SCOPE[name]
@@ -315,6 +322,7 @@ def incremental_mart_refresh(spark: SparkSession, raw: DataFrame, source: str, r
             kept = read_parquet(spark, paths[name]).join(touched.select(*mart_keys), list(mart_keys), "left_anti")
             fresh_mart = cut_lineage(kept.unionByName(redone, allowMissingColumns=False))
         write_mart(fresh_mart, name, paths[name])
+        new_files.write.mode("append").parquet(f"{r}/mart_files/{name}")
     write_table(values.coalesce(1), fills_path)
     return mart_report(spark, {name: read_parquet(spark, p) for name, p in paths.items()})
 
