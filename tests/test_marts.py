@@ -1,4 +1,4 @@
-"""The four marts on a 12-row Silver table with known answers, and edge cases."""
+"""The four marts on a small Silver table with known answers, and edge cases."""
 
 from __future__ import annotations
 
@@ -10,20 +10,16 @@ from pyspark.sql import functions as F
 from creditmart.operators import marts, reports
 
 BANDS = {"Good": "Good (690–719)", "Fair": "Fair (630–689)", "Excellent": "Excellent (720+)", "Poor": "Poor (<630)"}
-# Made-up settled and active loans for the tests.
+# Loans made up for the tests: ties between purposes and between bands, one active loan.
 ROWS = [
-    ("L000", 10000, 10.5, 15, 702, "Good", "B2", 0, "2015-01-01", 0, "debt_consolidation", "CA"),
-    ("L001", 5000, 18.0, 35, 642, "Fair", "D3", 1, "2017-03-01", 800, "car", "NY"),
-    ("L002", 15000, 6.5, 8, 752, "Excellent", "A1", 0, "2019-07-01", 0, "home_improvement", "TX"),
-    ("L003", 20000, 22.0, 40, 610, "Poor", "E5", 1, "2015-01-01", 1500, "debt_consolidation", "CA"),
-    ("L004", 8000, 14.0, 20, 680, "Fair", "C2", 0, "2017-03-01", 0, "car", "NY"),
-    ("L005", 12000, 9.0, 12, 720, "Excellent", "A2", 0, "2019-07-01", 0, "home_improvement", "TX"),
-    ("L006", 7000, 16.0, 28, 655, "Fair", "C3", None, "2015-01-01", 0, "debt_consolidation", "FL"),
-    ("L007", 25000, 8.0, 7, 760, "Excellent", "A1", 0, "2017-03-01", 0, "car", "CA"),
-    ("L008", 9000, 12.0, 18, 690, "Good", "B3", 1, "2019-07-01", 600, "home_improvement", "NY"),
-    ("L009", 11000, 11.0, 14, 710, "Good", "B1", 0, "2015-01-01", 0, "debt_consolidation", "TX"),
-    ("L010", 6000, 19.0, 32, 630, "Fair", "D4", None, "2017-03-01", 0, "car", "FL"),
-    ("L011", 13000, 7.5, 9, 740, "Excellent", "A3", 0, "2019-07-01", 0, "home_improvement", "CA"),
+    ("p1", 4000, 6.0, 10, 730, "Excellent", "A4", 0, "2012-05-01", 0, "wedding", "OR"),
+    ("p2", 6000, 8.0, 20, 725, "Excellent", "A4", 1, "2012-05-01", 1500, "wedding", "OR"),
+    ("p3", 2000, 10.0, 30, 700, "Good", "B5", 0, "2012-05-01", 0, "medical", "OR"),
+    ("p4", 3000, 12.0, 12, 695, "Good", "B5", 1, "2012-06-01", 300, "medical", "OR"),
+    ("p5", 8000, 20.0, 25, 600, "Poor", "F1", 1, "2013-11-01", 0, "moving", "UT"),
+    ("p6", 1000, 20.0, 5, 640, "Fair", "F1", 0, "2013-11-01", 0, "car", "UT"),
+    ("p7", 5000, 7.0, 8, 735, "Excellent", "A4", None, "2012-05-01", 0, "car", "OR"),
+    ("p8", 9000, 15.0, 18, 650, "Fair", "D1", 0, "2013-11-01", 0, "house", "NV"),
 ]
 
 
@@ -45,9 +41,9 @@ def test_credit_summary(silver):
     got = [(r.issue_year, r.issue_month, r.total_loans, r.total_funded, r.total_defaults, r.default_rate,
             round(r.avg_recovery_rate, 4), round(r.avg_loan_amnt, 4), round(r.avg_fico_mid, 4)) for r in rows]
     assert got == [
-        (2015, 1, 3, 41000.0, 1, 33.33, 7.5, 13666.6667, 674.0),
-        (2017, 3, 3, 38000.0, 1, 33.33, 16.0, 12666.6667, 694.0),
-        (2019, 7, 4, 49000.0, 1, 25.0, 6.6667, 12250.0, 725.5),
+        (2012, 5, 3, 12000.0, 1, 33.33, 25.0, 4000.0, 718.3333),
+        (2012, 6, 1, 3000.0, 1, 100.0, 10.0, 3000.0, 695.0),
+        (2013, 11, 3, 18000.0, 1, 33.33, 0.0, 6000.0, 630.0),
     ]
 
 
@@ -55,10 +51,8 @@ def test_vintage_analysis(silver):
     rows = [(r.vintage_quarter, r.grade, r.cohort_size, r.total_defaults, r.total_exposure, r.default_rate)
             for r in marts.vintage_analysis(silver).collect()]
     assert rows == [
-        ("2015-Q1", "B", 2, 0, 21000.0, 0.0), ("2015-Q1", "E", 1, 1, 20000.0, 100.0),
-        ("2017-Q1", "A", 1, 0, 25000.0, 0.0), ("2017-Q1", "C", 1, 0, 8000.0, 0.0),
-        ("2017-Q1", "D", 1, 1, 5000.0, 100.0), ("2019-Q3", "A", 3, 0, 40000.0, 0.0),
-        ("2019-Q3", "B", 1, 1, 9000.0, 100.0),
+        ("2012-Q2", "A", 2, 1, 10000.0, 50.0), ("2012-Q2", "B", 2, 1, 5000.0, 50.0),
+        ("2013-Q4", "D", 1, 0, 9000.0, 0.0), ("2013-Q4", "F", 2, 1, 9000.0, 50.0),
     ]
 
 
@@ -66,10 +60,8 @@ def test_grade_performance(silver):
     rows = [(r.sub_grade, r.loan_count, r.total_defaults, r.avg_int_rate, r.risk_band_dominant)
             for r in marts.grade_performance(silver).collect()]
     assert rows == [
-        ("A1", 2, 0, 7.25, BANDS["Excellent"]), ("A2", 1, 0, 9.0, BANDS["Excellent"]),
-        ("A3", 1, 0, 7.5, BANDS["Excellent"]), ("B1", 1, 0, 11.0, BANDS["Good"]), ("B2", 1, 0, 10.5, BANDS["Good"]),
-        ("B3", 1, 1, 12.0, BANDS["Good"]), ("C2", 1, 0, 14.0, BANDS["Fair"]), ("D3", 1, 1, 18.0, BANDS["Fair"]),
-        ("E5", 1, 1, 22.0, BANDS["Poor"]),
+        ("A4", 2, 1, 7.0, BANDS["Excellent"]), ("B5", 2, 1, 11.0, BANDS["Good"]),
+        ("D1", 1, 0, 15.0, BANDS["Fair"]), ("F1", 2, 1, 20.0, BANDS["Poor"]),
     ]
 
 
@@ -77,9 +69,7 @@ def test_geo_distribution_order_and_purpose(silver):
     rows = [(r.addr_state, r.loan_count, r.total_funded, r.total_defaults, r.default_rate, r.dominant_purpose)
             for r in marts.geo_distribution(silver).collect()]
     assert rows == [
-        ("CA", 4, 68000.0, 1, 25.0, "debt_consolidation"),
-        ("NY", 3, 22000.0, 2, 66.67, "car"),
-        ("TX", 3, 38000.0, 0, 0.0, "home_improvement"),
+        ("OR", 4, 15000.0, 2, 50.0, "medical"), ("UT", 2, 9000.0, 1, 50.0, "car"), ("NV", 1, 9000.0, 0, 0.0, "house"),
     ]
 
 
@@ -89,9 +79,9 @@ def test_marts_agree_on_totals(silver):
         loans, defaults, funded = marts.MART_TOTALS[name]
         r = build(silver).agg(F.sum(loans), F.sum(defaults), F.sum(funded)).first()
         totals.add(tuple(r))
-    assert totals == {(10, 3, 128000.0)}
+    assert totals == {(7, 3, 33000.0)}
     k = reports.portfolio_kpis(silver).first()
-    assert (k.total_loans, k.total_defaults, k.total_funded) == (10, 3, 128000.0)
+    assert (k.total_loans, k.total_defaults, k.total_funded) == (7, 3, 33000.0)
 
 
 def test_mode_ties_go_to_lower_band_and_first_purpose(spark):

@@ -12,16 +12,16 @@ from creditmart.functions import half_even, month_start, percent_value, plain_de
 from creditmart.operators import bronze as bronze_ops
 from creditmart.operators import silver as silver_ops
 
-# Made-up loans in Bronze shape for the tests.
+# Loans made up for the tests, in Bronze shape: an unreadable rate, missing cells, every outcome.
 BRONZE_ROWS = [
-    ("L001", 10000.0, 10000.0, "10.5%", "45.3%", "5 years", " 36 months", "Fully Paid", "Jan-2015", "Jan-2000",
-     700.0, 704.0, "B", "RENT", 15.0),
-    ("L002", 5000.0, 5000.0, "14.2%", "80.0%", "10+ years", " 60 months", "Charged Off", "Mar-2017", "Mar-2005",
-     640.0, 644.0, "D", "OWN", 30.0),
-    ("L003", 15000.0, 15000.0, "6.0%", "20.1%", "< 1 year", " 36 months", "Current", "Jul-2019", "Jul-2010",
-     750.0, 754.0, "A", "MORTGAGE", 8.0),
-    ("L004", None, 8000.0, "18.0%", None, "2 years", " 60 months", None, "Nov-2020", "Nov-2015",
-     680.0, 684.0, "C", "RENT", None),
+    ("k1", 2400.0, 2400.0, "7.9%", None, "n/a", " 60 months", "Charged Off", "Feb-2011", "Feb-2010",
+     660.0, 664.0, "C", "OWN", 0.0),
+    ("k2", 35000.0, 34975.0, " 23.1 %", "101.2%", "< 1 year", " 36 months", "Default", "Dec-2016", "Jan-1990",
+     720.0, 724.0, "F", "RENT", 39.9),
+    ("k3", None, 900.0, "bad", "0%", "10+ years", " 36 months", "Fully Paid", "Jun-2018", "Jun-2008",
+     845.0, 849.0, "A", "OWN", None),
+    ("k4", 1000.0, 1000.0, "5%", "9.5%", "1 year", " 36 months", "In Grace Period", "Oct-2013", "Oct-2013",
+     600.0, 604.0, "G", "ANY", 1.5),
 ]
 BRONZE_SCHEMA = (
     "id string, loan_amnt float, funded_amnt float, int_rate string, revol_util string, emp_length string, "
@@ -36,26 +36,29 @@ def features(spark):
     return {r["id"]: r for r in silver_ops.loan_features(bronze).collect()}
 
 
-def test_bronze_fixture_derivations(features):
-    r1, r2, r3, r4 = (features[k] for k in ("L001", "L002", "L003", "L004"))
-    assert [r["int_rate"] for r in (r1, r2, r3, r4)] == pytest.approx([10.5, 14.2, 6.0, 18.0], rel=1e-6)
-    assert r4["revol_util"] is None
-    assert (r1["issue_year"], r1["issue_quarter"], r1["issue_month"]) == (2015, 1, 1)
-    assert (r4["issue_year"], r4["issue_quarter"], r4["issue_month"]) == (2020, 4, 11)
-    assert [r["credit_history_months"] for r in (r1, r2, r3, r4)] == [183, 146, 110, 61]
-    assert [r["emp_length_num"] for r in (r1, r2, r3, r4)] == [5, 10, 0, 2]
-    assert [r["term_months"] for r in (r1, r2, r3, r4)] == [36, 60, 36, 60]
-    assert [r["is_default"] for r in (r1, r2, r3, r4)] == [0, 1, None, None]
-    assert [r["fico_mid"] for r in (r1, r2, r3, r4)] == [702, 642, 752, 682]
-    assert [r["risk_band"] for r in (r1, r2, r3, r4)] == [
-        "Good (690–719)", "Fair (630–689)", "Excellent (720+)", "Fair (630–689)"]
-    assert r1["issue_d"] == dt.date(2015, 1, 1)
+def test_derivations(features):
+    loans = [features[k] for k in ("k1", "k2", "k3", "k4")]
+
+    def column(name):
+        return [r[name] for r in loans]
+
+    assert [r and round(r, 4) for r in column("int_rate")] == [7.9, 23.1, None, 5.0]
+    assert column("revol_util")[0] is None
+    assert column("issue_d")[1] == dt.date(2016, 12, 1)
+    assert [(r["issue_year"], r["issue_quarter"], r["issue_month"]) for r in loans[:2]] == [(2011, 1, 2), (2016, 4, 12)]
+    # Days between the months over 30: 365, 9831, 3652 and 0 days.
+    assert column("credit_history_months") == [12, 328, 122, 0]
+    assert column("emp_length_num") == [None, 0, 10, 1]
+    assert column("term_months") == [60, 36, 36, 36]
+    assert column("is_default") == [1, 1, 0, None]
+    assert column("fico_mid") == [662, 722, 847, 602]
+    assert [r.split()[0] for r in column("risk_band")] == ["Fair", "Excellent", "Excellent", "Poor"]
 
 
 def test_unusable_rows_dropped(spark):
     bronze = spark.createDataFrame(BRONZE_ROWS, BRONZE_SCHEMA)
     kept = [r["id"] for r in silver_ops.drop_unusable(silver_ops.loan_features(bronze)).collect()]
-    assert sorted(kept) == ["L001", "L002", "L003"]
+    assert sorted(kept) == ["k1", "k2", "k4"]
 
 
 def _one(spark, expr, value, typ="string"):
