@@ -11,8 +11,8 @@ have a Jaccard similarity of 0.8 or more, and linked documents form components.
    value is left out. Each class is therefore filed under every chunk with every one of its
    values left out, and all pairs within the distance share a file.
 4. Classes of a file are compared in two rounds, so that a large group of near copies never
-   emits all its pairs. First each class is compared with the smallest class that it shares
-   a file with. The links found join most copies. Then, only in files that still hold
+   emits all its pairs. First each class is compared with one other of its files, the one that
+   shares files with most classes. The links found join most copies. Then, only in files that still hold
    classes of different components, the classes outside a file's largest component are
    compared with those of every other component.
 5. Every link is confirmed on the full sets.
@@ -230,15 +230,20 @@ def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
 def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, component`` of classes of equal sets (``node, member, text_hash, signature``)."""
     filed = cut_lineage(_filed(classes))
-    files = filed.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
-    files = cut_lineage(files.select("key", "first"))
-    # First round: each class with the smallest one that it shares a file with.
-    nearest = filed.join(files, "key").where("node > first").groupBy("node").agg(F.min("first").alias("a"))
-    pairs = cut_lineage(_close(nearest.select("a", F.col("node").alias("b")), classes))
+    files = cut_lineage(filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    filed = cut_lineage(filed.join(files, "key"))
+    # First round: each class with the one that shares most files with others, of those it shares
+    # a file with. In a group of copies of one text, that is the text they were made from.
+    weights = cut_lineage(filed.groupBy("node").agg(F.sum("size").alias("weight")))
+    weighted = cut_lineage(filed.join(weights, "node").select("key", F.struct("weight", "node").alias("one")))
+    hubs = cut_lineage(weighted.groupBy("key").agg(F.max("one").alias("hub")))
+    nearest = weighted.join(hubs, "key").where("hub != one").groupBy("one.node").agg(F.max("hub").alias("hub"))
+    nearest = nearest.select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"))
+    pairs = cut_lineage(_close(nearest.distinct(), classes))
     links = cut_lineage(_linked(pairs, classes, docs))
     joined = _components(classes, links)
     # Second round: what is left, in files that hold several components.
-    placed = cut_lineage(filed.join(files.select("key"), "key").join(joined, "node").select("key", "node", "component"))
+    placed = cut_lineage(filed.join(joined, "node").select("key", "node", "component"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
     main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("components"))
     main = cut_lineage(main.where("components > 1").select("key", F.col("most.component").alias("main")))
