@@ -139,8 +139,8 @@ def score_texts(docs: DataFrame, training: Column, frequent_words: int = FREQUEN
     total, distinct = total + n_docs, distinct + bool(n_docs)
     base_all = float(np.log10(total + SMOOTHING * (distinct + 1)))
 
-    frequent = arrow_columns(counts.orderBy(F.desc("n"), "word").limit(frequent_words).select(F.xxhash64("word").alias("hash")))
-    hashes = frequent["hash"].to_numpy().view(np.uint64)
+    frequent = arrow_columns(counts.orderBy(F.desc("n"), "word").limit(frequent_words).select(F.xxhash64("word").alias("hash"), "n"))
+    hashes, frequent_n = frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(hashes)
     symbols = Symbols(hashes[order], np.arange(len(hashes)), classes)
     n_symbols = symbols.end + 1
@@ -170,9 +170,10 @@ def score_texts(docs: DataFrame, training: Column, frequent_words: int = FREQUEN
 
     least = frequent_from(counts, F.lit(1), table_words)
     known = arrow_columns(counts.where(F.col("n") >= least).select(F.xxhash64("word").alias("hash"), "n"))
-    hashes = known["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    shared = spark.sparkContext.broadcast((hashes[order], known["n"].to_numpy()[order]))
+    # The table holds the frequent words in any case.
+    known_hashes = np.concatenate([known["hash"].to_numpy().view(np.uint64), hashes])
+    known_hashes, places = np.unique(known_hashes, return_index=True)
+    shared = spark.sparkContext.broadcast((known_hashes, np.concatenate([known["n"].to_numpy(), frequent_n])[places]))
 
     def score(batches):
         table, n = shared.value
