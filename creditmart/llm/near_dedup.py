@@ -10,12 +10,16 @@ have a Jaccard similarity of 0.8 or more, and linked documents form components.
    some chunk differs in at most one (27 < 14 * 2), so they agree on it once the differing
    value is left out. Each class is therefore filed under every chunk with every one of its
    values left out, and all pairs within the distance share a file.
-4. Classes of a file are compared in two rounds, so that a large group of near copies never
+4. Classes of a file are compared in three rounds, so that a large group of near copies never
    emits all its pairs. First each class is compared with one other of its files, the one that
-   shares files with most classes. The links found join most copies. Then, only in files that still hold
-   classes of different components, the classes outside a file's largest component are
-   compared with those of every other component.
-5. Every link is confirmed on the full sets.
+   shares files with most classes. Then the classes outside a file's largest component are
+   compared with one class of that component, another one in each file. The links found join
+   most copies. Last, in files that still hold several components, the classes outside the
+   largest are compared with those of every other component.
+5. The last round makes a pair only if the sets can be similar enough: ``parity`` tells for 512
+   bits whether an odd number of a set's hashes fall on them, and two sets differ in at least
+   as many shingles as their parities differ in bits. No link is lost by that.
+6. Every link is confirmed on the full sets.
 
 Words are runs of characters other than ASCII white space, A-Z lower-cased. A text of one to
 three words is a single shingle. A text without words, or null, has an empty set and is linked
@@ -39,6 +43,7 @@ SHINGLE_WORDS = 4
 SIGNATURE_VALUES = 64
 MOST_DIFFERENT = 27
 CHUNKS = 14
+PARITY_LONGS = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,6 +98,14 @@ def digests(signature: np.ndarray) -> np.ndarray:
     return (low << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
+def parities(sets: np.ndarray, starts: np.ndarray, longs: int = PARITY_LONGS) -> np.ndarray:
+    """For each bit of ``longs`` longs, whether an odd number of a set's hashes fall on it. The
+    sets aren't empty and begin at ``starts``."""
+    place, bit = (sets >> np.uint64(6)) % np.uint64(longs), np.uint64(1) << (sets & np.uint64(63))
+    odd = [np.bitwise_xor.reduceat(np.where(place == i, bit, np.uint64(0)), starts) for i in range(longs)]
+    return np.stack(odd, axis=1).view(np.int64)
+
+
 def chunk_keys(signature: np.ndarray, chunks: int = CHUNKS) -> np.ndarray:
     """Keys under which signatures are filed: one for each chunk and value of it left out."""
     keys = []
@@ -106,23 +119,31 @@ def chunk_keys(signature: np.ndarray, chunks: int = CHUNKS) -> np.ndarray:
     return np.stack(keys, axis=1).view(np.int64)
 
 
+def _lists(rows: np.ndarray) -> np.ndarray:
+    """The rows of a matrix as an array of lists."""
+    lists = np.empty(len(rows), object)
+    lists[:] = rows.tolist()
+    return lists
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, set_id, signature, digest`` of each document. Equal sets have equal
-    ``set_id``, the sum and the mixed sum of their hashes; an empty set has none."""
+    """``doc_id, text_hash, n_shingles, set_id, signature, digest, parity`` of each document. Equal
+    sets have equal ``set_id``, the sum and the mixed sum of their hashes; an empty set has none."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             sets, bounds = shingle_sets(batch.column("text"))
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            set_id, packed, digest = (np.full(len(sizes), None, object) for _ in range(3))
+            set_id, packed, digest, parity = (np.full(len(sizes), None, object) for _ in range(4))
             if len(full):
                 edges = np.append(bounds[full], len(sets))
                 sums = np.stack([np.add.reduceat(sets, edges[:-1]), np.add.reduceat(_mixed(sets), edges[:-1])], axis=1)
                 marks = signatures(sets, edges)
                 set_id[full] = [x.tobytes() for x in sums]
                 packed[full] = [x.tobytes() for x in marks]
-                digest[full] = digests(marks).tolist()
+                digest[full] = _lists(digests(marks))
+                parity[full] = _lists(parities(sets, edges[:-1]))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -131,14 +152,15 @@ def document_sets(docs: DataFrame) -> DataFrame:
                     pa.array(set_id, pa.binary()),
                     pa.array(packed, pa.binary()),
                     pa.array(digest, pa.list_(pa.int64())),
+                    pa.array(parity, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "signature", "digest"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "signature", "digest", "parity"],
             )
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     text = F.col("text").cast("string")
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    kinds = f"doc_id {ids}, text_hash long, n_shingles long, set_id binary, signature binary, digest array<long>"
+    kinds = f"doc_id {ids}, text_hash long, n_shingles long, set_id binary, signature binary, digest array<long>, parity array<long>"
     return texts.mapInArrow(describe, kinds)
 
 
@@ -167,6 +189,13 @@ def _digests_differ(one: str, other: str) -> Column:
     return F.expr(" + ".join(parts))
 
 
+def _may_be_similar(one: str, other: str) -> Column:
+    """False only for sets (``n_shingles, parity``) with a similarity below 0.8: sets at 0.8 or
+    more differ in at most a ninth as many shingles as both hold together."""
+    apart = " + ".join(f"bit_count({one}.parity[{i}] ^ {other}.parity[{i}])" for i in range(PARITY_LONGS))
+    return F.expr(f"9 * ({apart}) <= {one}.n_shingles + {other}.n_shingles")
+
+
 def _close(pairs: DataFrame, classes: DataFrame, most: int = MOST_DIFFERENT) -> DataFrame:
     """The pairs ``a, b`` whose signatures differ in at most ``most`` values."""
 
@@ -219,16 +248,34 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
 
-def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, component`` of every class."""
-    found = connected_components(links)
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component`` after links between classes (``a, b``) have joined their components."""
+    one = parts.select(F.col("node").alias("a"), F.col("component").alias("x"))
+    other = parts.select(F.col("node").alias("b"), F.col("component").alias("y"))
+    joined = connected_components(links.join(one, "a").join(other, "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
     return cut_lineage(
-        classes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        parts.join(joined.toDF("component", "final"), "component", "left").select("node", F.coalesce("final", "component").alias("component"))
     )
 
 
+def _open_files(filed: DataFrame, parts: DataFrame) -> DataFrame:
+    """``key, node, component, main, pick`` of the files that hold classes of several components:
+    their largest component, and one class of it, drawn anew for each file."""
+    placed = cut_lineage(filed.join(parts, "node").select("key", "node", "component"))
+    drawn = F.max(F.struct(F.xxhash64("key", "node").alias("lot"), "node")).alias("drawn")
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"), drawn)
+    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "drawn")).alias("most"), F.count("*").alias("components"))
+    main = main.where("components > 1").selectExpr("key", "most.component main", "most.drawn.node pick")
+    return placed.join(cut_lineage(main), "key")
+
+
 def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, component`` of classes of equal sets (``node, member, text_hash, signature``)."""
+    """``node, component`` of classes of equal sets, as :func:`near_duplicates` makes them."""
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        return cut_lineage(_linked(cut_lineage(_close(pairs, classes)), classes, docs))
+
     filed = cut_lineage(_filed(classes))
     files = cut_lineage(filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     filed = cut_lineage(filed.join(files, "key"))
@@ -238,34 +285,23 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     weighted = cut_lineage(filed.join(weights, "node").select("key", F.struct("weight", "node").alias("one")))
     hubs = cut_lineage(weighted.groupBy("key").agg(F.max("one").alias("hub")))
     nearest = weighted.join(hubs, "key").where("hub != one").groupBy("one.node").agg(F.max("hub").alias("hub"))
-    nearest = nearest.select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"))
-    pairs = cut_lineage(_close(nearest.distinct(), classes))
-    links = cut_lineage(_linked(pairs, classes, docs))
-    joined = _components(classes, links)
-    # Second round: what is left, in files that hold several components.
-    placed = cut_lineage(filed.join(joined, "node").select("key", "node", "component"))
-    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("components"))
-    main = cut_lineage(main.where("components > 1").select("key", F.col("most.component").alias("main")))
-    open_files = cut_lineage(placed.join(main, "key").join(classes.select("node", "digest"), "node"))
-    outside = open_files.where("component != main").selectExpr("key", "node x", "component x_part", "digest x_digest")
+    parts = _merged(classes.selectExpr("node", "node component"), links(nearest.selectExpr("node x", "hub.node y")))
+    # Second round: classes outside a file's largest component with one class of it.
+    outside = _open_files(filed, parts).where("component != main")
+    parts = _merged(parts, links(outside.selectExpr("node x", "pick y")))
+    # Last round: what is left, in files that hold several components.
+    sets = classes.select("node", "digest", F.struct("n_shingles", "parity").alias("set"))
+    still_open = cut_lineage(_open_files(filed, parts).join(sets, "node"))
+    outside = still_open.where("component != main").selectExpr("key", "node x", "component x_part", "digest x_digest", "set x_set")
     rest = (
-        outside.join(open_files.selectExpr("key", "node y", "component y_part", "digest y_digest", "main"), "key")
+        outside.join(still_open.selectExpr("key", "node y", "component y_part", "digest y_digest", "set y_set", "main"), "key")
         # Two classes outside the main component meet twice; one of the two is enough. Most
         # classes that merely share a passage are told apart here, before a pair is made.
         .where("x_part != y_part and (y_part = main or x < y)")
+        .where(_may_be_similar("x_set", "y_set"))
         .where(_digests_differ("x_digest", "y_digest") <= MOST_DIFFERENT)
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
-    more = cut_lineage(_linked(cut_lineage(_close(rest.join(pairs, ["a", "b"], "left_anti"), classes)), classes, docs))
-    # Components stand for their members from here on.
-    part = joined.select(F.col("node").alias("a"), F.col("component").alias("x"))
-    other = joined.select(F.col("node").alias("b"), F.col("component").alias("y"))
-    merged = connected_components(more.join(part, "a").join(other, "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
-    return joined.join(merged.toDF("component", "final"), "component", "left").select(
-        "node", F.coalesce("final", "component").alias("component")
     )
+    return _merged(parts, links(rest))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -275,7 +311,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = (
         sets.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first(F.struct("signature", "digest")).alias("marks"))
+        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first(F.struct("signature", "digest", "n_shingles", "parity")).alias("marks"))
     )
     classes = cut_lineage(
         grouped.select("set_id", "least", "one.text_hash", F.col("one.doc_id").alias("member"), "marks.*").withColumn(
