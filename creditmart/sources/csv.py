@@ -1,55 +1,81 @@
 """Reading delivered loan CSV files.
 
-Files are read by header name as text (an explicit schema would bind by position),
-with doubled quotes and quoted newlines kept, so a file is read whole by one task
-(``multiLine``); positions are numbered within each file in read order, which that
-single task preserves. Cells equal to a missing token become null, and each file's
-two last records, its totals lines, are dropped.
+Cells are read as text and bound to columns by the header of their own file, so files may order
+their columns differently. Doubled quotes and quoted newlines are kept, so a file is read whole
+by one task (``multiLine``), once; its records are stored with their positions, and all later
+work is spread over them. Cells equal to a missing token become null, and each file's two last
+records, its totals lines, are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from creditmart.functions import missing_to_null
+from creditmart.operators.joins import join_checked
+from creditmart.session import cut_lineage
 from creditmart.sources.tables import POSITION_COLUMNS
 
 # Records per file that are totals, not loans.
 TOTALS_LINES = 2
+# Cells read of each record. A header that needs them all is refused, so none is cut off unseen.
+MOST_CELLS = 200
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def _by_name(layouts: dict[int, list[str | None]]) -> dict[str, Column]:
+    """Each column that any layout names, taken from where a record's own layout has it. Of
+    columns with the same name in one file, the first counts."""
+    places: dict[str, dict[int, list[int]]] = {}
+    for layout, names in layouts.items():
+        for name in dict.fromkeys(n for n in names if n is not None and n not in POSITION_COLUMNS):
+            places.setdefault(name, {}).setdefault(names.index(name), []).append(layout)
+    return {
+        name: F.coalesce(*[F.when(F.col("_layout").isin(own), F.col(f"_c{place}")) for place, own in where.items()])
+        for name, where in places.items()
+    }
+
+
+def read_csv_lines(spark: SparkSession, path: str, most_cells: int = MOST_CELLS) -> DataFrame:
     """Every record of the headed CSV files under ``path`` as text, with ``source_file``
-    (the file's name, or its ``source_file=`` folder when written partitioned) and
-    ``line_no`` (record position; the header is line 1). A missing path fails naming it."""
+    (the file's name, or its ``source_file=`` folder when written partitioned), ``line_no``
+    (record position; the header is line 1) and ``_records``, how many the file has. A column
+    that a file lacks is null there. A missing path fails naming it."""
+    cells = [f"_c{i}" for i in range(most_cells)]
+    reader = spark.read.option("multiLine", "true").option("escape", '"').option("mode", "PERMISSIVE")
     try:
-        df = (
-            spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-            .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path)
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        parsed = reader.schema(", ".join(f"{c} string" for c in cells)).csv(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(f"source not found: {path}") from exc
         raise
-    if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    df = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_seq", F.monotonically_increasing_id())
-    # A multi-line file is one partition, so its records keep their order there.
-    in_file = Window.partitionBy("_file").orderBy("_seq")
-    ordered = df.withColumn("line_no", (F.row_number().over(in_file) + 1).cast("long")).withColumn(
-        "_records", F.count(F.lit(1)).over(Window.partitionBy("_file"))
+    if "source_file" not in parsed.columns:
+        parsed = parsed.withColumn("source_file", F.col("_metadata.file_name"))
+    # A multi-line file is read by one task, so the ids of its records are consecutive.
+    parsed = cut_lineage(parsed.withColumn("_file", F.col("_metadata.file_path")).withColumn("_seq", F.monotonically_increasing_id()))
+    files = parsed.groupBy("_file").agg(F.min("_seq").alias("_seq"), (F.count("*") - 1).alias("_records"))
+    headers = join_checked(parsed, cut_lineage(files), ["_file", "_seq"]).withColumn("names", F.array(*cells))
+    headers = cut_lineage(headers.select("_file", F.col("_seq").alias("_first"), "_records", F.xxhash64("names").alias("_layout"), "names"))
+    layouts = {row["_layout"]: row["names"] for row in headers.select("_layout", "names").distinct().collect()}
+    if any(names[-1] is not None for names in layouts.values()):
+        raise ValueError(f"a file under {path} has {most_cells} columns or more")
+    lines = join_checked(parsed, headers.drop("names"), "_file").where("_seq > _first")
+    return lines.select(
+        "source_file",
+        (F.col("_seq") - F.col("_first") + 1).alias("line_no"),
+        "_records",
+        *[column.alias(name) for name, column in _by_name(layouts).items()],
     )
-    return ordered
 
 
 def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Data records of the delivered loan CSV files under ``path``: ``source_file``,
     ``line_no`` and every loan column as text, missing tokens as null, totals lines dropped."""
     lines = read_csv_lines(spark, path)
-    loan_cols = [c for c in lines.columns if c not in (*POSITION_COLUMNS, "_file", "_seq", "_records")]
+    loan_cols = [c for c in lines.columns if c not in (*POSITION_COLUMNS, "_records")]
     data = lines.where(F.col("line_no") <= F.col("_records") + 1 - TOTALS_LINES)
-    return data.select(*POSITION_COLUMNS, *[missing_to_null(F.col(c)).alias(c) for c in loan_cols])
+    return data.select(*POSITION_COLUMNS, *[missing_to_null(F.col(f"`{c}`")).alias(c) for c in loan_cols])
 
 
 def write_loan_csv(lines: DataFrame, path: str) -> None:
