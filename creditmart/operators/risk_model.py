@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions import rate_pct
@@ -40,15 +40,16 @@ class DefaultModel:
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
 
-    def score(self, silver: DataFrame) -> DataFrame:
-        """``id`` and ``pd``, the modelled probability of default, for every row."""
-        scored = self.model.transform(_prepared(silver, self.categorical, self.numeric))
-        return scored.select("id", vector_to_array("probability")[1].cast("double").alias("pd"))
+    def score(self, silver: DataFrame, *carried: str) -> DataFrame:
+        """``id`` and ``pd``, the modelled probability of default, for every row, with the
+        columns ``carried`` along."""
+        scored = self.model.transform(_prepared(silver, self.categorical, self.numeric, carried))
+        return scored.select("id", vector_to_array("probability")[1].cast("double").alias("pd"), *[f"carried.{c}" for c in carried])
 
 
-def _prepared(silver: DataFrame, categorical, numeric) -> DataFrame:
+def _prepared(silver: DataFrame, categorical, numeric, carried: tuple[str, ...] = ()) -> DataFrame:
     return silver.select(
-        "id", "issue_d", "is_default",
+        "id", "issue_d", "is_default", *([F.struct(*carried).alias("carried")] if carried else []),
         *[F.coalesce(F.col(c), F.lit("(missing)")).alias(c) for c in categorical],
         *[F.col(c).cast("double").alias(c) for c in numeric],
     )
@@ -103,16 +104,12 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     return float(parts["wins"]) / (float(parts["p"]) * float(parts["n"]))
 
 
-def expected_loss_by_grade(silver: DataFrame, scores: DataFrame) -> DataFrame:
+def expected_loss_by_grade(silver: DataFrame, model: DefaultModel) -> DataFrame:
     """Active book per grade: loans, funded volume, mean modelled default probability and
-    expected loss (probability of default times funded amount, summed)."""
-    active = silver.where(F.col("is_default").isNull() & F.col("grade").isNotNull()).select(
-        "id", "grade", "funded_amnt"
-    )
-    # Scores hold one row per loan line; pair them by id over the distinct scored ids.
-    per_id = scores.groupBy("id").agg(F.avg("pd").alias("pd"))
-    joined = active.join(per_id, "id", "left")
-    return joined.groupBy("grade").agg(
+    expected loss (probability of default times funded amount, summed). Each listing of a
+    loan has a score of its own."""
+    active = silver.where(F.col("is_default").isNull() & F.col("grade").isNotNull())
+    return model.score(active, "grade", "funded_amnt").groupBy("grade").agg(
         F.count(F.lit(1)).alias("loans"),
         F.coalesce(F.sum("funded_amnt"), F.lit(0.0)).cast("double").alias("funded"),
         F.avg("pd").alias("avg_pd"),
@@ -120,12 +117,13 @@ def expected_loss_by_grade(silver: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def default_rate_forecast(silver: DataFrame, horizon: int = 12, history: int = 36) -> DataFrame:
+def default_rate_forecast(silver: DataFrame, horizon: int = 12) -> DataFrame:
     """Monthly default rate of settled loans per issue month, with a least-squares linear
-    trend over the last ``history`` months projected ``horizon`` months ahead.
+    trend over all months projected ``horizon`` months ahead. A single month is projected as it
+    is, and without any there is no forecast.
 
     Returns ``issue_month``, ``kind`` ('actual' or 'forecast'), ``loans`` (actual only) and
-    ``default_rate``. The fit uses five sums over the monthly rows.
+    ``default_rate``.
     """
     monthly = settled_loans(silver).where(F.col("issue_d").isNotNull()).groupBy(
         F.trunc("issue_d", "month").alias("issue_month")
@@ -133,19 +131,11 @@ def default_rate_forecast(silver: DataFrame, horizon: int = 12, history: int = 3
     monthly = monthly.withColumn("default_rate", rate_pct(F.col("defaults"), F.col("loans"), decimals=None)).withColumn(
         "x", (F.year("issue_month") * 12 + F.month("issue_month")).cast("double")
     )
-    recent = monthly.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("issue_month")))).where(
-        F.col("_r") <= history
-    )
-    fit = recent.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("default_rate").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("default_rate")).alias("sxy"),
+    line = monthly.agg(
         F.max("issue_month").alias("last"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    line = fit.select(
-        "last", slope.alias("slope"), ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept")
-    )
+        F.coalesce(F.regr_slope("default_rate", "x"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("default_rate", "x"), F.avg("default_rate")).alias("intercept"),
+    ).where("last is not null")
     future = line.select(
         "slope", "intercept", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "last"
     ).select(F.add_months("last", F.col("h")).alias("issue_month"), "slope", "intercept")

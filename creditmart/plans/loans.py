@@ -285,8 +285,7 @@ def default_probability_model(spark: SparkSession, source_dir: str) -> DataFrame
 def expected_loss_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected loss of the active book per grade from the default model."""
     silver = silver_frame(spark, source_dir)
-    scores = risk_model.fit_default_model(silver).score(silver)
-    return risk_model.expected_loss_by_grade(silver, scores)
+    return risk_model.expected_loss_by_grade(silver, risk_model.fit_default_model(silver))
 
 
 def default_rate_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
