@@ -54,22 +54,27 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, entries: int = MODE
     def count(batches):
         for batch in steps(batches, "text"):
             langs = batch.column("lang").dictionary_encode()
-            names, code = langs.dictionary.to_pylist(), langs.indices.to_numpy(zero_copy_only=False)
+            code = langs.indices.to_numpy(zero_copy_only=False)
             found = split_words(_letters(batch.column("text")), lower=False)
-            words = found.distinct.to_pylist()
-            which, n = np.unique(found.codes.astype(np.int64) * len(names) + code[found.rows], return_counts=True)
-            sums: dict[tuple[str, int], int] = {}
-            for x, times in zip(which.tolist(), n.tolist()):
-                word, lang = words[x // len(names)], x % len(names)
+            which, n = np.unique(found.codes.astype(np.int64) * len(langs.dictionary) + code[found.rows], return_counts=True)
+            word, lang = np.divmod(which, len(langs.dictionary))
+            columns = [found.distinct.take(pa.array(word)), langs.dictionary.take(pa.array(lang)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "lang", "n"])
+
+    def cut(batches):
+        for batch in steps(batches, "word"):
+            sums: dict[tuple[str, str], int] = {}
+            for word, lang, times in zip(*(column.to_pylist() for column in batch.columns)):
                 for gram in [word, *(g for k in range(1, LONGEST + 1) for g in grams(word, k))]:
                     sums[gram, lang] = sums.get((gram, lang), 0) + times
             yield pa.RecordBatch.from_arrays(
-                [pa.array([g for g, _ in sums]), pa.array([names[i] for _, i in sums]), pa.array(sums.values(), pa.int64())],
-                ["gram", "lang", "n"],
+                [pa.array([g for g, _ in sums]), pa.array([x for _, x in sums]), pa.array(sums.values(), pa.int64())], ["gram", "lang", "n"]
             )
 
     rows = labelled.where("lang is not null and text is not null").select("doc_id", F.col("text").cast("string").alias("text"), "lang")
-    counted = sample(rows, sample_rows, F.col("doc_id")).select("text", "lang").mapInArrow(count, "gram string, lang string, n long")
+    words = sample(rows, sample_rows, F.col("doc_id")).select("text", "lang").mapInArrow(count, "word string, lang string, n long")
+    # A word is cut into n-grams once for each language, however often it occurs.
+    counted = words.groupBy("word", "lang").agg(F.sum("n").alias("n")).mapInArrow(cut, "gram string, lang string, n long")
     by_gram = counted.groupBy("gram", "lang").agg(F.sum("n").alias("n")).groupBy("gram")
     table = cut_lineage(by_gram.agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")))
     least = max(2, frequent_from(table, F.lit(1), entries))
