@@ -25,11 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Larger neighbours (and the node itself) are linked to the smallest neighbour.
         both = links.select("high", "low").union(links.select(F.col("low"), F.col("high"))).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least"))
-        least = cut_lineage(least.select("node", F.least("node", "least").alias("least")))
+        least = least.select("node", F.least("node", "least").alias("least"))
         large = both.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
         large = cut_lineage(large.distinct())
         # Smaller neighbours and the node itself are linked to the smallest of them.
-        least = cut_lineage(large.groupBy("high").agg(F.min("low").alias("least")))
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
         links = cut_lineage(small.where("high != low").union(least.select("high", F.col("least").alias("low"))).distinct())
         found = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()

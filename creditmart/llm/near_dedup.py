@@ -266,7 +266,7 @@ def _open_files(filed: DataFrame, parts: DataFrame) -> DataFrame:
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"), drawn)
     main = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "drawn")).alias("most"), F.count("*").alias("components"))
     main = main.where("components > 1").selectExpr("key", "most.component main", "most.drawn.node pick")
-    return placed.join(cut_lineage(main), "key")
+    return placed.join(main, "key")
 
 
 def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -277,13 +277,13 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
         return cut_lineage(_linked(cut_lineage(_close(pairs, classes)), classes, docs))
 
     filed = cut_lineage(_filed(classes))
-    files = cut_lineage(filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    files = filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     filed = cut_lineage(filed.join(files, "key"))
     # First round: each class with the one that shares most files with others, of those it shares
     # a file with. In a group of copies of one text, that is the text they were made from.
-    weights = cut_lineage(filed.groupBy("node").agg(F.sum("size").alias("weight")))
+    weights = filed.groupBy("node").agg(F.sum("size").alias("weight"))
     weighted = cut_lineage(filed.join(weights, "node").select("key", F.struct("weight", "node").alias("one")))
-    hubs = cut_lineage(weighted.groupBy("key").agg(F.max("one").alias("hub")))
+    hubs = weighted.groupBy("key").agg(F.max("one").alias("hub"))
     nearest = weighted.join(hubs, "key").where("hub != one").groupBy("one.node").agg(F.max("hub").alias("hub"))
     parts = _merged(classes.selectExpr("node", "node component"), links(nearest.selectExpr("node x", "hub.node y")))
     # Second round: classes outside a file's largest component with one class of it.
@@ -320,7 +320,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     placed = cut_lineage(classes.select("node", "set_id", "least").join(link_classes(classes, docs), "node"))
     smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    ids = cut_lineage(placed.join(cut_lineage(smallest), "component").select("set_id", "component_id"))
+    ids = placed.join(smallest, "component").select("set_id", "component_id")
     # A set without copies or links is its own component; hot sets are split by adaptive execution.
     return sets.join(ids, "set_id", "left").select(
         "doc_id",
