@@ -44,6 +44,24 @@ from creditmart.schema import (
 
 log = logging.getLogger(__name__)
 
+#: The Bronze columns that each derived Silver column is made from.
+DERIVED_FROM = {
+    "issue_year": ("issue_d",),
+    "issue_quarter": ("issue_d",),
+    "issue_month": ("issue_d",),
+    "credit_history_months": ("issue_d", "earliest_cr_line"),
+    "emp_length_num": ("emp_length",),
+    "term_months": ("term",),
+    "is_default": ("loan_status",),
+    "fico_mid": ("fico_range_low", "fico_range_high"),
+    "risk_band": ("fico_range_low", "fico_range_high"),
+}
+
+
+def bronze_inputs(columns: Sequence[str]) -> set[str]:
+    """Bronze columns needed for the given Silver columns and for telling usable rows."""
+    return {source for c in [*REQUIRED_SILVER_COLUMNS, *columns] for source in DERIVED_FROM.get(c, (c,))}
+
 
 def loan_features(bronze: DataFrame) -> DataFrame:
     """Cleaned, parsed and derived Silver columns of every Bronze row, before any row is
@@ -215,13 +233,18 @@ def impute_medians(
     return filled, fills
 
 
-def silver_rows(bronze: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+def silver_rows(bronze: DataFrame, exclude: Sequence[str] = (), columns: Sequence[str] = ()) -> DataFrame:
     """Silver rows from Bronze rows: features, unusable rows dropped, small gaps filled.
 
-    The usable rows are materialised once into the shared checkpoint folder: the null
-    shares, the medians and the filled table all read them, instead of parsing every
-    delivered cell three times.
+    With ``columns``, only those Silver columns are derived, stored and filled. The usable rows
+    are materialised once into the shared checkpoint folder: the null shares, the medians and
+    the filled table all read them, instead of parsing every delivered cell three times.
+    Where no column can have gaps to fill, nothing is stored.
     """
-    usable = cut_lineage(drop_unusable(loan_features(bronze)))
-    filled, _ = impute_medians(usable, exclude)
+    usable = drop_unusable(loan_features(bronze))
+    if columns:
+        usable = usable.select(*columns)
+    if not set(numeric_columns(usable)) - set(exclude):
+        return usable
+    filled, _ = impute_medians(cut_lineage(usable), exclude)
     return filled

@@ -30,9 +30,16 @@ def features_frame(spark: SparkSession, source_dir: str, keep_position: bool = F
     return silver_ops.loan_features(bronze_frame(spark, source_dir, keep_position))
 
 
-def silver_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver rows: features of usable loans with small numeric gaps filled by exact medians."""
-    return silver_ops.silver_rows(bronze_frame(spark, source_dir))
+def silver_frame(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Silver rows: features of usable loans with small numeric gaps filled by exact medians.
+
+    With ``columns``, only those are derived, from the delivered columns that they need.
+    """
+    raw = raw_loans(spark, source_dir)
+    if columns:
+        needed = {*POSITION_COLUMNS, *silver_ops.bronze_inputs(columns)}
+        raw = raw.select(*[c for c in raw.columns if c in needed])
+    return silver_ops.silver_rows(bronze_ops.bronze_lines(raw, keep_position=False), columns=columns)
 
 
 def loan_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,37 +50,59 @@ def loan_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def credit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mart of settled loans."""
-    return mart_ops.credit_summary(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "loan_amnt", "funded_amnt", "int_rate", "recoveries", "dti", "issue_year", "issue_quarter",
+        "issue_month", "is_default", "fico_mid",
+    )
+    return mart_ops.credit_summary(silver)
 
 
 def vintage_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort mart per issue quarter and grade."""
-    return mart_ops.vintage_analysis(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "grade", "loan_amnt", "funded_amnt", "int_rate", "issue_year", "issue_quarter", "is_default",
+    )
+    return mart_ops.vintage_analysis(silver)
 
 
 def grade_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade mart per grade and sub-grade."""
-    return mart_ops.grade_performance(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "grade", "sub_grade", "loan_amnt", "funded_amnt", "int_rate", "dti", "is_default", "fico_mid",
+        "risk_band",
+    )
+    return mart_ops.grade_performance(silver)
 
 
 def geo_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """State mart, largest state first."""
-    return mart_ops.geo_distribution(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "loan_amnt", "funded_amnt", "int_rate", "purpose", "addr_state", "is_default",
+    )
+    return mart_ops.geo_distribution(silver)
 
 
 def recovery_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recovered share of defaulted funding per issue month."""
-    return mart_ops.recovery_rate_by_month(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "funded_amnt", "recoveries", "issue_year", "issue_quarter", "issue_month", "is_default",
+    )
+    return mart_ops.recovery_rate_by_month(silver)
 
 
 def dominant_risk_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most frequent risk band of settled loans per sub-grade."""
-    return mart_ops.dominant_risk_band(silver_frame(spark, source_dir))
+    return mart_ops.dominant_risk_band(silver_frame(spark, source_dir, "sub_grade", "is_default", "risk_band"))
 
 
 def dominant_purpose(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most frequent purpose of settled loans per state."""
-    return mart_ops.dominant_purpose(silver_frame(spark, source_dir))
+    return mart_ops.dominant_purpose(silver_frame(spark, source_dir, "purpose", "addr_state", "is_default"))
 
 
 def imputation_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,77 +125,106 @@ def bronze_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures of the settled portfolio."""
-    return reports.portfolio_kpis(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "loan_amnt", "funded_amnt", "int_rate", "is_default",
+    )
+    return reports.portfolio_kpis(silver)
 
 
 def period_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funding and default rate per month, quarter and year of issue."""
-    return reports.period_trend(silver_frame(spark, source_dir))
+    return reports.period_trend(silver_frame(spark, source_dir, "id", "funded_amnt", "issue_d", "is_default"))
 
 
 def grade_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per grade: loans, share, funding, mean rate, defaults and default rate."""
-    return reports.grade_mix(silver_frame(spark, source_dir))
+    return reports.grade_mix(silver_frame(spark, source_dir, "id", "grade", "funded_amnt", "int_rate", "is_default"))
 
 
 def region_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled loans per census region through the state lookup."""
-    return reports.region_rollup(silver_frame(spark, source_dir), state_regions(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "funded_amnt", "addr_state", "is_default",
+    )
+    return reports.region_rollup(silver, state_regions(spark, source_dir))
 
 
 def segment_default_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Default rate per value of each borrower and loan attribute."""
-    return reports.segment_default_rates(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "funded_amnt", "home_ownership", "verification_status", "purpose", "application_type",
+        "emp_length_num", "term_months", "is_default",
+    )
+    return reports.segment_default_rates(silver)
 
 
 def binned_default_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Default rate per fixed-width bin of FICO, debt-to-income and income."""
-    return reports.binned_default_rates(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "id", "int_rate", "annual_inc", "dti", "is_default", "fico_mid",
+    )
+    return reports.binned_default_rates(silver)
 
 
 def risk_band_grade_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-tab of grade and risk band."""
-    return reports.risk_band_grade_matrix(silver_frame(spark, source_dir))
+    return reports.risk_band_grade_matrix(silver_frame(spark, source_dir, "id", "grade", "is_default", "risk_band"))
 
 
 def state_month_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issuance per state and issue month."""
-    return reports.state_month_volume(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "funded_amnt", "int_rate", "addr_state", "issue_d", "is_default",
+    )
+    return reports.state_month_volume(silver)
 
 
 def recovery_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Defaulted funding and its recovered share per grade."""
-    return reports.recovery_by_grade(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "grade", "funded_amnt", "recoveries", "is_default",
+    )
+    return reports.recovery_by_grade(silver)
 
 
 def cumulative_funding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly funding with running totals, per grade and overall."""
-    return reports.cumulative_funding(silver_frame(spark, source_dir))
+    return reports.cumulative_funding(silver_frame(spark, source_dir, "grade", "funded_amnt", "issue_d"))
 
 
 def yoy_funding_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly funding against the same month a year earlier."""
-    return reports.yoy_funding_growth(silver_frame(spark, source_dir))
+    return reports.yoy_funding_growth(silver_frame(spark, source_dir, "funded_amnt", "issue_d"))
 
 
 def months_to_default(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months from issue to last payment of defaulted loans, per vintage."""
-    return reports.months_to_default(silver_frame(spark, source_dir))
+    return reports.months_to_default(silver_frame(spark, source_dir, "issue_d", "last_pymnt_d", "is_default"))
 
 
 def top_states_by_default_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten states with the highest default rate among those with 100+ settled loans."""
-    return reports.top_states_by_default_rate(silver_frame(spark, source_dir))
+    return reports.top_states_by_default_rate(silver_frame(spark, source_dir, "id", "addr_state", "is_default"))
 
 
 def active_book_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active loans and funding per status."""
-    return reports.active_book_by_status(silver_frame(spark, source_dir))
+    silver = silver_frame(
+        spark, source_dir,
+        "loan_status", "funded_amnt", "int_rate", "total_pymnt", "is_default",
+    )
+    return reports.active_book_by_status(silver)
 
 
 def vintage_default_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative default share of each cohort by months on book."""
-    return reports.vintage_default_curve(silver_frame(spark, source_dir))
+    return reports.vintage_default_curve(silver_frame(spark, source_dir, "issue_d", "last_pymnt_d", "is_default"))
 
 
 def default_flag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,7 +288,7 @@ def file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def grade_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver loans whose sub-grade is malformed or disagrees with their grade."""
-    return quality.grade_consistency_check(silver_frame(spark, source_dir))
+    return quality.grade_consistency_check(silver_frame(spark, source_dir, "grade", "sub_grade"))
 
 
 def latest_loan_listing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,17 +305,17 @@ def latest_loan_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_zips_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct zip prefixes per state."""
-    return sketches.approx_distinct_zips_by_state(silver_frame(spark, source_dir))
+    return sketches.approx_distinct_zips_by_state(silver_frame(spark, source_dir, "addr_state", "zip_code"))
 
 
 def approx_rate_quantiles_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate rate quartiles and 90th percentile per grade."""
-    return sketches.approx_rate_quantiles_by_grade(silver_frame(spark, source_dir))
+    return sketches.approx_rate_quantiles_by_grade(silver_frame(spark, source_dir, "grade", "int_rate"))
 
 
 def approx_top_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most frequent normalised loan titles from a bounded-memory summary."""
-    return sketches.approx_top_titles(silver_frame(spark, source_dir))
+    return sketches.approx_top_titles(silver_frame(spark, source_dir, "title"))
 
 
 def stratified_loan_sample(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,7 +348,7 @@ def expected_loss_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def default_rate_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly default rate with a linear trend projected a year ahead."""
-    return risk_model.default_rate_forecast(silver_frame(spark, source_dir))
+    return risk_model.default_rate_forecast(silver_frame(spark, source_dir, "issue_d", "is_default"))
 
 
 def bronze_head_sample(spark: SparkSession, source_dir: str, n: int = 200_000) -> DataFrame:
