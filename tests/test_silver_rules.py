@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from creditmart.functions import half_even, month_start, percent_value, plain_decimal_float, strip_text
 from creditmart.operators import bronze as bronze_ops
 from creditmart.operators import silver as silver_ops
+from creditmart.plans.loans import silver_frame
+
+from .conftest import data_dir
 
 # Loans made up for the tests, in Bronze shape: an unreadable rate, missing cells, every outcome.
 BRONZE_ROWS = [
@@ -177,3 +180,11 @@ def test_operators_do_not_change_their_input(spark):
     before = bronze.collect()
     silver_ops.silver_rows(bronze).collect()
     assert bronze.collect() == before
+
+
+def test_chosen_columns_equal_those_of_the_whole_table(spark):
+    source = data_dir("sf0.001")
+    chosen = ["id", "dti", "fico_mid", "issue_year", "term_months", "is_default", "credit_history_months"]
+    narrow, whole = silver_frame(spark, source, *chosen), silver_frame(spark, source).select(*chosen)
+    assert narrow.columns == chosen
+    assert narrow.exceptAll(whole).isEmpty() and whole.exceptAll(narrow).isEmpty()
