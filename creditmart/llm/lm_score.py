@@ -7,8 +7,8 @@ characters; within a class a word has its smoothed share of the class's training
 every possible text has a probability, and those of all next tokens sum to one.
 
 Spark counts all words and all pairs of neighbouring symbols of all training documents. The
-vectors are fitted to the pair counts by noise-contrastive estimation in numpy, on the driver:
-their number is fixed, whatever the corpus holds. Tasks then multiply all symbol vectors with
+vectors are fitted to all pair counts by maximum likelihood in numpy, on the driver, so every
+pair of the corpus is learned from, however many there are; the number of vectors is fixed. Tasks then multiply all symbol vectors with
 each other once, which gives the normalised log-probability of every pair, and sum over the
 texts. Counts of frequent words are broadcast in a table of bounded size; the others are joined.
 
@@ -81,11 +81,10 @@ def _in_turn(found: BatchWords, symbols: np.ndarray, end: int) -> tuple[np.ndarr
 
 
 def fit_vectors(
-    before: np.ndarray, now: np.ndarray, n: np.ndarray, symbols: int, width: int = 32, rounds: int = 1500, batch: int = 2048, noise: int = 512
+    before: np.ndarray, now: np.ndarray, n: np.ndarray, symbols: int, width: int = 32, rounds: int = 400
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors of symbols as contexts and as predictions, and biases, by noise-contrastive
-    estimation: tell observed pairs (``before, now``, seen ``n`` times) from pairs whose second
-    symbol is drawn by overall frequency. Steps are AdaGrad's."""
+    """Vectors of symbols as contexts and as predictions, and biases, that make the observed pairs
+    (``before, now``, seen ``n`` times) most likely. Each step, of Adam, takes all pairs in."""
     rng = np.random.default_rng(11)
     share = np.bincount(now, n, symbols) + SMOOTHING
     share /= share.sum()
@@ -94,26 +93,23 @@ def fit_vectors(
     bias = np.log(share).astype(np.float32)
     if not len(n):
         return np.zeros_like(context), target, bias
-    ends, noise_ends = np.cumsum(n, dtype=np.float64), np.cumsum(share)
-    log_noise = np.log(noise * share).astype(np.float32)
-    squares = [np.full(symbols, 1e-3, np.float32) for _ in range(3)]
-
-    def step(values, square, rows, gradient):
-        size = (gradient**2).mean(axis=1) if gradient.ndim > 1 else gradient**2
-        np.add.at(square, rows, size)
-        scale = 0.15 / np.sqrt(square[rows])
-        np.add.at(values, rows, -(scale[:, None] if gradient.ndim > 1 else scale) * gradient)
-
-    for _ in range(rounds):
-        pair = np.minimum(np.searchsorted(ends, rng.random(batch) * ends[-1], side="right"), len(n) - 1)
-        drawn = np.minimum(np.searchsorted(noise_ends, rng.random(noise)), symbols - 1)
-        c, t = before[pair], now[pair]
-        vectors, seen, other = context[c], target[t], target[drawn]
-        real = 1 / (1 + np.exp(-((vectors * seen).sum(axis=1) + bias[t] - log_noise[t]))) - 1
-        fake = 1 / (1 + np.exp(-(vectors @ other.T + bias[drawn] - log_noise[drawn])))
-        step(context, squares[0], c, real[:, None] * seen + fake @ other)
-        step(target, squares[1], np.concatenate([t, drawn]), np.concatenate([real[:, None] * vectors, fake.T @ vectors]) / 8)
-        step(bias, squares[2], np.concatenate([t, drawn]), np.concatenate([real, fake.sum(axis=0)]) / 8)
+    seen = np.zeros((symbols, symbols), np.float32)
+    seen[before, now] = n / n.sum()
+    weight = seen.sum(axis=1, keepdims=True)
+    values = [context, target, bias]
+    means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    for step in range(1, rounds + 1):
+        error = context @ target.T
+        error += bias
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error *= weight / error.sum(axis=1, keepdims=True)
+        error -= seen
+        rate = 0.03 * (1 - (step - 1) / rounds)
+        for value, mean, square, slope in zip(values, means, squares, (error @ target, error.T @ context, error.sum(axis=0))):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return context, target, bias
 
 
