@@ -237,7 +237,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("member"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     members = asked.join(classes.select("node", "member", "text_hash"), "node")
     sets = cut_lineage(
-        texts.join(members, ["member", "text_hash"])
+        texts.join(members, texts["member"].eqNullSafe(members["member"]) & (texts["text_hash"] == members["text_hash"]))
         .select("node", "text")
         .mapInArrow(gather, "node long, items array<long>")
         .dropDuplicates(["node"])
@@ -311,7 +311,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = (
         sets.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first(F.struct("signature", "digest", "n_shingles", "parity")).alias("marks"))
+        .agg(F.min("doc_id").alias("least"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("one"), F.first(F.struct("signature", "digest", "n_shingles", "parity")).alias("marks"))
     )
     classes = cut_lineage(
         grouped.select("set_id", "least", "one.text_hash", F.col("one.doc_id").alias("member"), "marks.*").withColumn(
