@@ -4,8 +4,9 @@ A text's features are the words it holds and the first letters of its words, eac
 a text. Of the labelled sample, those features that tell toxic from other texts are kept, and
 words that name groups of people always are. Logistic regression is then trained on the sample
 together with its counterfactuals: each labelled text that names a group is rewritten to name
-another one, and a difference between the two scores is penalised. So a group's name can't by
-itself make a text look toxic.
+another one, and a difference between the two scores is penalised. The scores differ by every
+feature that the other name changes, its first letters included. So a group's name can't by itself
+make a text look toxic.
 
 Training reads a bounded sample of labelled rows. Texts that are null, empty or hold no known
 feature get the score of a text without any sign of toxicity. Of repeated labels for a document
@@ -14,6 +15,7 @@ each counts; labels other than 0 and 1 don't. Without labels of both kinds every
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,15 +72,38 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
     return rows, [kind.take(pa.array(codes)) for kind in kinds]
 
 
-def _matches(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and the features (places in ``features``) that they hold, each pair once."""
+def _matches(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows and the features (places in ``features``) that they hold, each pair once, and how
+    many distinct words of the row have the feature."""
     rows, kinds = _features(texts)
     pairs = [np.empty(0, np.int64)]
     for kind in kinds:
         place = pc.fill_null(pc.index_in(kind, value_set=features, skip_nulls=True), -1).to_numpy(zero_copy_only=False)
         hit = place >= 0
         pairs.append(rows[hit] * len(features) + place[hit])
-    return np.divmod(np.unique(np.concatenate(pairs)), max(1, len(features)))
+    pair, words = np.unique(np.concatenate(pairs), return_counts=True)
+    return *np.divmod(pair, max(1, len(features))), words
+
+
+def counterfactuals(held: list[dict[int, int]], features: list[str], groups=IDENTITY_GROUPS) -> Counter:
+    """What changes where texts name another group: the features (places in ``features``) that the
+    text loses and those that it gains, and how often that change occurs. ``held`` has the features
+    of each text with the number of its words that have them."""
+    names = list(dict.fromkeys(word for group in groups for word in group))
+    row, feature, _ = _matches(pa.array(names, pa.string()), pa.array(features, pa.string()))
+    of = {name: set(feature[row == i].tolist()) for i, name in enumerate(names)}
+    place = {word: i for i, word in enumerate(features)}
+    swaps = [(place[word], of[word], of[other]) for group in groups for word in group for other in group if other != word]
+    by_name: dict[int, list] = {}
+    for name, old, new in swaps:
+        by_name.setdefault(name, []).append((old, new))
+    changes: Counter = Counter()
+    for text in held:
+        for name in text.keys() & by_name.keys():
+            for old, new in by_name[name]:
+                lost = frozenset(f for f in old - new if text[f] == 1)
+                changes[lost, frozenset(f for f in new if f not in text)] += 1
+    return changes
 
 
 def telling_features(rows: DataFrame, size: int) -> list[str]:
@@ -125,20 +150,20 @@ def train(
 
     def match(batches):
         for batch in steps(batches, "text"):
-            row, feature = _matches(batch.column("text"), pa.array(kept))
+            row, feature, words = _matches(batch.column("text"), pa.array(kept))
             ends = np.searchsorted(row, np.arange(len(batch) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int32()))
-            yield pa.RecordBatch.from_arrays([lists, batch.column("toxic")], ["held", "toxic"])
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int32())) for x in (feature, words)]
+            yield pa.RecordBatch.from_arrays([*lists, batch.column("toxic")], ["held", "words", "toxic"])
 
-    found = arrow_columns(rows.mapInArrow(match, "held array<int>, toxic long"))
+    found = arrow_columns(rows.mapInArrow(match, "held array<int>, words array<int>, toxic long"))
     toxic = found["toxic"].to_numpy().astype(float)
     held = found["held"].to_pylist()
     row = np.repeat(np.arange(len(held)), [len(x) for x in held])
     feature = np.array([f for x in held for f in x], int)
-    # Counterfactuals differ from their text in one feature: (named, instead of it named).
-    place = {word: i for i, word in enumerate(kept)}
-    swaps = {place[w]: [place[o] for o in group if o != w] for group in groups for w in group}
-    pairs = np.array([(f, o) for f in feature.tolist() if f in swaps for o in swaps[f]], int).reshape(-1, 2)
+    changes = counterfactuals([dict(zip(*x)) for x in zip(held, found["words"].to_pylist())], kept, groups)
+    times = np.array(list(changes.values()), float)
+    changed = [(i, f, sign) for i, change in enumerate(changes) for sign, fs in zip((-1, 1), change) for f in fs]
+    swap, moved, sign = np.array(changed, int).reshape(-1, 3).T
 
     weights, bias, n = np.zeros(len(kept)), np.log(toxic.mean() / (1 - toxic.mean())), len(toxic)
     first, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
@@ -146,9 +171,8 @@ def train(
         odds = bias + np.bincount(row, weights[feature], n)
         error = 1 / (1 + np.exp(-odds)) - toxic
         slope = np.bincount(feature, error[row], len(kept)) / n + 1e-4 * weights
-        if len(pairs):
-            apart = 2 * indifference * (weights[pairs[:, 0]] - weights[pairs[:, 1]]) / n
-            slope += np.bincount(pairs[:, 0], apart, len(kept)) - np.bincount(pairs[:, 1], apart, len(kept))
+        apart = 2 * indifference * times * np.bincount(swap, sign * weights[moved], len(times)) / n
+        slope += np.bincount(moved, sign * apart[swap], len(kept))
         slope = np.append(slope, error.mean())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -162,7 +186,7 @@ def score(docs: DataFrame, classifier: Classifier, out: str = "toxicity") -> Dat
     def add(batches):
         features = pa.array(classifier.features, pa.string())
         for batch in steps(batches, "text"):
-            row, feature = _matches(batch.column("text"), features)
+            row, feature, _ = _matches(batch.column("text"), features)
             odds = classifier.bias + np.bincount(row, classifier.weights[feature], batch.num_rows)
             yield batch.append_column(out, pa.array(1 / (1 + np.exp(-odds))))
 
