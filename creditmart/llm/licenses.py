@@ -7,6 +7,10 @@ a matching block has to hold one of the template's few rarest words (prefix filt
 there, only words near enough to share a block count (length and positional filter). So
 frequent words never bring up a block, and no matching block is missed.
 
+Every matching block counts, so a notice that offers two licenses gets both labels. Only where one
+template nearly contains the words of another (GPL and LGPL), and both match on the same words of
+the text, the one that matches less is dropped.
+
 Words are runs of digits, letters and characters beyond ASCII, A-Z lower-cased. A null text
 counts as empty: no words, no labels and a score of 0.
 """
@@ -74,7 +78,8 @@ class Template:
 
     def __init__(self, wording: str, label: str, ordered: bool, frequency: dict[str, int], containment: float):
         self.words, self.label, self.ordered = wording.split(), label, ordered
-        distinct = sorted(set(self.words), key=lambda w: (frequency[w], w))
+        self.own = set(self.words)
+        distinct = sorted(self.own, key=lambda w: (frequency[w], w))
         self.size, self.least = len(distinct), ceil(containment * len(distinct) - 1e-9)
         self.rare = distinct[: self.size - self.least + 1]
         self.block = ceil(len(self.words) / containment - 1e-9)
@@ -85,14 +90,47 @@ class Template:
         starts = [at - i for i, word in enumerate(self.words) if word == held[at]]
         return [s for s in starts if all(held.get(s + i) == word for i, word in enumerate(self.words))]
 
-    def share(self, held: dict[int, str], at: int) -> float:
-        """The largest share of the template's words in a block around position ``at``."""
-        own = set(self.words)
-        near = [(p, held[p]) for p in range(at - self.block + 1, at + self.block) if held.get(p) in own]
-        if len({word for _, word in near}) < self.least:
-            return 0.0
-        blocks = ({word for p, word in near if start <= p < start + self.block} for start, _ in near if start <= at)
-        return max(map(len, blocks)) / self.size
+    def blocks(self, held: dict[int, str], ats: list[int]) -> dict[int, set[int]]:
+        """The matching blocks around rare words at positions ``ats``: where each starts, and the
+        positions of the template's words in it."""
+        found: dict[int, set[int]] = {}
+        for at in ats:
+            near = [p for p in range(at - self.block + 1, at + self.block) if held.get(p) in self.own]
+            if len({held[p] for p in near}) < self.least:
+                continue
+            for start in near:
+                if start <= at and start not in found:
+                    inside = {p for p in near if start <= p < start + self.block}
+                    if len({held[p] for p in inside}) >= self.least:
+                        found[start] = inside
+        return found
+
+    def nearly_in(self, other: Template) -> bool:
+        """Whether the other template, of another label, holds nearly all words of this one."""
+        return self.label != other.label and len(self.own & other.own) >= self.least
+
+
+def labelled_blocks(held: dict[int, str], found: list[tuple[Template, dict[int, set[int]]]], containment: float) -> dict[str, float]:
+    """Labels of matching blocks, with the largest share of their template that a block holds."""
+
+    def match(template: Template, places: set[int]) -> tuple[float, int]:
+        n = len({held[p] for p in places})
+        return n / template.size, n
+
+    best: dict[str, float] = {}
+    for template, blocks in found:
+        alike = [(other, others) for other, others in found if template.nearly_in(other)]
+        for start, places in blocks.items():
+            own = match(template, places)
+            better = (
+                match(other, others[s]) > own and len(places & others[s]) >= containment * len(places)
+                for other, others in alike
+                for s in range(start - other.block + 1, start + template.block)
+                if s in others
+            )
+            if own[0] > best.get(template.label, 0.0) and not any(better):
+                best[template.label] = own[0]
+    return best
 
 
 def find_licenses(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
@@ -117,21 +155,16 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, contain
                 by_word: dict[str, list[int]] = {}
                 for p, w in held.items():
                     by_word.setdefault(w, []).append(p)
-                near: list[tuple[float, int, int, str]] = []
+                matching = []
                 for template in sought:
                     ats = [p for w in template.rare for p in by_word.get(w, ())]
                     if template.ordered:
                         starts = {s for at in ats for s in template.places(held, at)}
                         phrases[row] += [{"word": s, "label": template.label} for s in sorted(starts)]
-                        near += [(1.0, s, template.block, template.label) for s in starts]
+                        matching.append((template, {s: set(range(s, s + len(template.words))) for s in starts}))
                     else:
-                        shares = ((template.share(held, at), at) for at in ats)
-                        near += [(share, at, template.block, template.label) for share, at in shares if share >= containment]
-                # Where templates resemble one another, the one that a block holds most of counts.
-                best: dict[str, float] = {}
-                for share, at, reach, label in near:
-                    if all(other <= share or abs(at - p) >= reach for other, p, *_ in near):
-                        best[label] = max(share, best.get(label, 0.0))
+                        matching.append((template, template.blocks(held, ats)))
+                best = labelled_blocks(held, matching, containment)
                 blocks[row] = [{"label": label, "share": share} for label, share in sorted(best.items())]
             columns = {
                 "doc_id": batch.column("doc_id"),
