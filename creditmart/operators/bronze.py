@@ -1,10 +1,10 @@
 """Bronze: the delivered loan lines, typed, with totals lines and re-sent copies removed.
 
-A delivered file ends with two totals lines, and some lines arrive twice. The data
-lines of a file are therefore its distinct positions except the two highest. The
-cut-off per file is found with two aggregates over the narrow position columns and
-joined back with a size-checked broadcast, so the wide loan rows are never shuffled
-by file (a single file may hold a large share of all lines).
+A delivered file ends with two totals lines, and some lines arrive twice. Both show in the
+positions alone: one pass over the two narrow position columns sums them up, 64 lines of a file
+to a row, in a bit for each line that arrived and one for each that arrived an even number of
+times. From this small table come the cut-off of each file and the lines that were re-sent. Only
+those lines are shuffled to keep one copy; all others go straight through, however large their file.
 """
 
 from __future__ import annotations
@@ -12,27 +12,51 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.parsing import missing_to_null_sql, plain_decimal_float_sql, quoted
-from creditmart.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, join_checked
+from creditmart.operators.joins import BROADCAST_ROW_LIMIT, join_checked
 from creditmart.operators.ranking import running_totals
 from creditmart.schema import BRONZE_COLUMNS, FLOAT_COLUMNS
+from creditmart.session import cut_lineage
 from creditmart.sources.tables import POSITION_COLUMNS, loan_columns
 
 
-def file_cutoffs(raw: DataFrame) -> tuple[DataFrame, bool]:
-    """Per source file, ``_cut``: the second-highest distinct ``line_no``; lines below it are data.
+#: Lines of a file that one row of :func:`position_blocks` covers, one for each bit of a long.
+BLOCK_LINES = 64
 
-    Files with fewer than two distinct positions have no data lines and no row.
-    Also returns whether the per-file table is small enough to broadcast.
+
+def position_blocks(raw: DataFrame) -> DataFrame:
+    """Which lines arrived, and which may have arrived more than once: ``source_file``, ``_block``,
+    ``_seen`` and ``_again``, both with a bit for each line of the block. The table is stored."""
+    positions = raw.select(
+        "source_file",
+        F.floor(F.col("line_no") / BLOCK_LINES).alias("_block"),
+        F.expr(f"shiftleft(1L, int(pmod(line_no, {BLOCK_LINES})))").alias("_bit"),
+    )
+    blocks = positions.groupBy("source_file", "_block").agg(
+        F.bit_or("_bit").alias("_seen"), F.bit_xor("_bit").alias("_odd"), F.count("*").alias("_lines"))
+    even = F.col("_seen").bitwiseAND(F.bitwise_not("_odd"))
+    extra = F.col("_lines") - F.bit_count("_seen")
+    # One more arrival for each even line explains all copies, or else some line came three times or more.
+    return cut_lineage(blocks.select("source_file", "_block", "_seen", F.when(extra == F.bit_count(even), even).otherwise(F.col("_seen")).alias("_again")))
+
+
+def file_cutoffs(blocks: DataFrame) -> DataFrame:
+    """Per source file, ``_cut``: the second-highest line that arrived; lines below it are data.
+
+    Files with fewer than two lines have no data lines and no row.
     """
-    positions = raw.select(*POSITION_COLUMNS)
-    top = positions.groupBy("source_file").agg(F.max("line_no").alias("_top"))
-    small = fits_broadcast(top, BROADCAST_ROW_LIMIT)
-    below = join_checked(positions, top, "source_file", known_small=small).where(F.col("line_no") < F.col("_top"))
-    return below.groupBy("source_file").agg(F.max("line_no").alias("_cut")), small
+    def highest(bits: Column) -> Column:
+        return F.when(bits != 0, F.length(F.bin(bits)) - 1)
+
+    first = highest(F.col("_seen"))
+    second = highest(F.expr("_seen & ~shiftleft(1L, length(bin(_seen)) - 1)"))
+    top = blocks.select("source_file", F.explode(F.array(first, second)).alias("_place"), "_block").where("_place IS NOT NULL")
+    top = top.select("source_file", (F.col("_block") * BLOCK_LINES + F.col("_place")).alias("_line"))
+    last = top.groupBy("source_file").agg(F.max("_line").alias("_last"))
+    return top.join(last, "source_file").where("_line < _last").groupBy("source_file").agg(F.max("_line").alias("_cut"))
 
 
 def data_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -40,10 +64,25 @@ def data_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     last positions, with the position columns and ``columns`` (all loan columns if None).
     """
     wanted = loan_columns(raw) if columns is None else [c for c in columns if c in raw.columns]
-    narrowed = raw.select(*POSITION_COLUMNS, *wanted)
-    cut, small = file_cutoffs(raw)
-    lines = join_checked(narrowed, cut, "source_file", known_small=small)
-    return lines.where(F.col("line_no") < F.col("_cut")).drop("_cut").dropDuplicates(list(POSITION_COLUMNS))
+    blocks = position_blocks(raw)
+    lines = join_checked(raw.select(*POSITION_COLUMNS, *wanted), cut_lineage(file_cutoffs(blocks)), "source_file")
+    lines = lines.where(F.col("line_no") < F.col("_cut")).drop("_cut")
+    return one_copy(lines, blocks.where("_again != 0").select("source_file", "_block", "_again"))
+
+
+def one_copy(lines: DataFrame, again: DataFrame) -> DataFrame:
+    """Keep one copy of each line. Lines outside ``again`` aren't shuffled, as long as that table can be
+    broadcast; beyond that all lines are."""
+    held = again.limit(BROADCAST_ROW_LIMIT + 1).count()
+    if not held:
+        return lines
+    if held > BROADCAST_ROW_LIMIT:
+        return lines.dropDuplicates(list(POSITION_COLUMNS))
+    marked = lines.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
+    marked = marked.join(F.broadcast(again), ["source_file", "_block"], "left")
+    resent = F.coalesce(F.expr(f"_again & shiftleft(1L, int(pmod(line_no, {BLOCK_LINES})))") != 0, F.lit(False))
+    once, copies = marked.where(~resent).select(lines.columns), marked.where(resent).select(lines.columns)
+    return once.unionByName(copies.dropDuplicates(list(POSITION_COLUMNS)))
 
 
 def head_lines(raw: DataFrame, n: int, columns: Sequence[str] | None = None) -> DataFrame:
