@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditmart.functions import rate_pct, recovery_rate, risk_band_label, risk_band_ordinal, vintage_label
 from creditmart.operators import marts
@@ -59,14 +58,6 @@ def loan_sums(loans: DataFrame, by: Sequence[str] = (), weight: str | None = Non
     return sums.withColumn("group", names[F.col("_number")]).drop("_number")
 
 
-def add_sums(*tables: DataFrame) -> DataFrame:
-    """Several tables of sums as one. Their groups are only merged when marts are made of them."""
-    out = tables[0]
-    for table in tables[1:]:
-        out = out.unionByName(table)
-    return out
-
-
 def _filled(sums: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """The sums as if every gap of the columns in ``fills`` had held that value."""
     changed: dict[str, Column] = {}
@@ -176,8 +167,3 @@ def value_counts(loans: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     ``n``, split by the columns ``by`` too. Tables of several files just add up."""
     long = loans.select(*by, *(F.col(c).cast("double").alias(c) for c in columns)).unpivot(list(by), list(columns), "column", "value")
     return long.groupBy(*by, "column", "value").agg(F.count("*").alias("n"))
-
-
-def is_whole(column: str) -> bool:
-    """Whether a Silver column holds whole numbers."""
-    return isinstance(silver_type(column), (T.ByteType, T.ShortType, T.IntegerType, T.LongType))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,24 +42,33 @@ SUB_GRADE_PATTERN = r"^[A-G][1-5]\z"
 POLICY1_TOTALS_PREFIX = "Total amount funded in policy code 1"
 
 
+def null_counts(df: DataFrame) -> DataFrame:
+    """Every column with its nulls (NaN counts as null): ``column``, ``rows`` of the table and
+    ``null_count``. One pass over ``df``."""
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    is_null = lambda c: F.col(c).isNull() | F.isnan(F.col(c)) if c in floating else F.col(c).isNull()
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(is_null(c)).alias(c) for c in df.columns])
+    return counts.unpivot(["_rows"], df.columns, "column", "null_count").select("column", F.col("_rows").alias("rows"), "null_count")
+
+
+def null_pct() -> Column:
+    """Share of nulls in percent (two decimals, halves to even); null for a table without rows."""
+    return half_even(F.try_divide(F.col("null_count").cast("double"), F.col("rows").cast("double")) * 100)
+
+
 def null_profile(df: DataFrame) -> DataFrame:
-    """Columns with at least one null (NaN counts as null): ``column``, ``null_count``,
-    ``null_pct`` (two decimals, halves to even) and ``rank`` (highest share first, ties
-    by column name). One pass over ``df``; an empty input gives zero rows."""
-    cols = df.columns
-    if not cols:
+    """Columns with at least one null: ``column``, ``null_count``, ``null_pct`` and ``rank`` (highest
+    share first, ties by column name). An empty input gives zero rows."""
+    if not df.columns:
         return df.sparkSession.createDataFrame([], "column string, null_count long, null_pct double, rank int")
-    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    return ranked_nulls(null_counts(df))
 
-    def is_null(c: str):
-        return F.col(c).isNull() | F.isnan(F.col(c)) if c in floating else F.col(c).isNull()
 
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(is_null(c)).alias(c) for c in cols])
-    long = counts.unpivot(["_rows"], cols, "column", "null_count").where(F.col("null_count") > 0)
-    pct = half_even(F.col("null_count") / F.col("_rows") * 100)
-    ranked = long.select("column", F.col("null_count").cast("long").alias("null_count"), pct.alias("null_pct"))
+def ranked_nulls(counts: DataFrame) -> DataFrame:
+    """The profile of a table from its :func:`null_counts`, which hold a row per column."""
+    some = counts.where(F.col("null_count") > 0).select("column", "null_count", null_pct().alias("null_pct"))
     order = Window.orderBy(F.desc("null_pct"), F.asc("column"))
-    return ranked.select("column", "null_count", "null_pct", F.row_number().over(order).cast("int").alias("rank"))
+    return some.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
 def default_flag_counts(features: DataFrame) -> DataFrame:

@@ -62,14 +62,15 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     quantiles: Sequence[float],
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, with linear interpolation between the
     closest ranks (position ``(n - 1) * q`` over the sorted non-null values).
 
     Values are first reduced to distinct (group, value, count) rows with a map-side
     combine, then ranked with :func:`running_totals`, so neither a hot group nor a
-    column with many distinct values is handled by a single task. Returns one row per
-    group: the group columns, ``n``, and ``q0, q1, ...`` in the order given.
+    column with many distinct values is handled by a single task. With ``weight``, each row
+    stands for that many equal values. Returns one row per group: the group columns, ``n``, and ``q0, q1, ...`` in the order given.
     """
     grouped = list(group_cols)
     if not grouped:
@@ -78,7 +79,7 @@ def exact_quantiles(
     counted = (
         values.where(F.col(value_col).isNotNull())
         .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_cnt"))
     )
     ranked = running_totals(counted, group_cols, [value_col], weight="_cnt", out="_end")
     sizes = counted.groupBy(*group_cols).agg(F.sum("_cnt").alias("n"))

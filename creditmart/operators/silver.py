@@ -207,6 +207,21 @@ def imputation_values(
     )
 
 
+def imputation_from_counts(
+    counts: DataFrame, exclude: Sequence[str] = (), max_share: float = IMPUTE_MAX_NULL_SHARE
+) -> DataFrame:
+    """The result of :func:`imputation_values`, from counts of ``column, value, n`` instead of loans."""
+    gaps = F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0))
+    shares = counts.where(~F.col("column").isin(list(exclude))).groupBy("column").agg(
+        gaps.alias("null_count"), (gaps / F.sum("n")).alias("null_share"))
+    shares = cut_lineage(shares.where((F.col("null_share") > 0) & (F.col("null_share") <= max_share)))
+    wanted = counts.join(F.broadcast(shares.select("column")), "column")  # a row per numeric column at most
+    medians = exact_quantiles(wanted, ["column"], "value", [0.5], weight="n")
+    whole = F.col("column").isin(list(IMPUTABLE_INTEGER_COLUMNS))
+    median = F.when(whole, F.rint("q0")).otherwise(F.col("q0")).alias("median")
+    return shares.join(F.broadcast(medians.select("column", median)), "column", "left")
+
+
 def impute_medians(
     usable: DataFrame,
     exclude: Sequence[str] = (),

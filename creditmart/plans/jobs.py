@@ -1,9 +1,10 @@
 """Layer jobs: Bronze ingest, Silver cleaning, Gold publishing, the end-to-end run and
 the incremental file ingest.
 
-Each job reads the previous layer as stored, writes its own tables with overwrite
-semantics and returns what it wrote, so a rerun after a failure replaces every output
-and a layer can be refreshed alone. Jobs take their storage locations as arguments.
+Each job reads the previous layer as stored, writes its own tables and returns what it wrote, so
+a rerun after a failure replaces every output and a layer can be refreshed alone. Marts are
+written to a folder of their own and published together by one small record: readers never see
+some new and some old ones. Jobs take their storage locations as arguments.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -18,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.operators import bronze as bronze_ops
+from creditmart.operators import feed as feed_ops
+from creditmart.operators import mart_sums
 from creditmart.operators import marts as mart_ops
 from creditmart.operators import quality
 from creditmart.operators import silver as silver_ops
-from creditmart.schema import BRONZE_COLUMNS, MART_NAMES, SILVER_COLUMNS
+from creditmart.schema import BRONZE_COLUMNS, MART_NAMES, REQUIRED_SILVER_COLUMNS, SILVER_COLUMNS
 from creditmart.session import cut_lineage
-from creditmart.sources.tables import POSITION_COLUMNS, read_parquet
+from creditmart.sources.csv import csv_data_lines
+from creditmart.sources.tables import POSITION_COLUMNS, read_parquet, stored_table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +49,9 @@ class LakePaths:
     silver: str = field(init=False)
     gold: str = field(init=False)
     quarantine: str = field(init=False)
+    serviced: str = field(init=False)
+    feed_audit: str = field(init=False)
+    quality_log: str = field(init=False)
 
     def __post_init__(self) -> None:
         r = self.root.rstrip("/")
@@ -52,9 +60,22 @@ class LakePaths:
         self.silver = f"{r}/silver/loans_clean"
         self.gold = f"{r}/gold"
         self.quarantine = f"{r}/silver/quarantine"
+        self.serviced = f"{r}/silver/loans_serviced"
+        self.feed_audit = f"{r}/silver/feed_audit"
+        self.quality_log = f"{r}/quality_log"
 
-    def mart(self, name: str) -> str:
-        return f"{self.gold}/{name}"
+    def nulls(self, layer: str) -> str:
+        """The null counts of every column of a layer's loan table."""
+        return f"{self.root.rstrip('/')}/{layer}/null_counts"
+
+    @property
+    def row_audit(self) -> str:
+        return f"{self.root.rstrip('/')}/silver/row_audit"
+
+    @property
+    def mart_sums(self) -> str:
+        """The sums of the stored Silver table that the marts are made of."""
+        return f"{self.gold}/sums"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -84,19 +105,36 @@ def bronze_ingest(spark: SparkSession, raw: DataFrame, source: str, paths: LakeP
                   sample_size: int | None = None) -> BronzeResult:
     """Ingest delivered loan lines into Bronze: the whitelisted columns typed, totals lines
     and re-sent copies removed (or, with ``sample_size`` N, the first N lines in file order),
-    written over the previous Bronze, with a lineage manifest and a null profile.
-
-    The manifest's row count comes from the written files' Parquet footers, not from a
-    second pass over the data.
-    """
+    written over the previous Bronze, with a lineage manifest and a null profile."""
     bronze_ops.warn_absent(raw.columns)
     typed = bronze_ops.bronze_lines(raw, keep_position=False, sample_size=sample_size or None)
+    return _store_bronze(spark, typed, source, paths, sample_size)
+
+
+def csv_ingest(spark: SparkSession, csv_path: str, paths: LakePaths) -> BronzeResult:
+    """Ingest the delivered CSV files under ``csv_path`` into Bronze. Columns are found by each file's own
+    header, and its totals lines are dropped as it is read."""
+    lines = csv_data_lines(spark, csv_path)
+    bronze_ops.warn_absent(lines.columns)
+    return _store_bronze(spark, bronze_ops.type_cells(lines), csv_path, paths, None)
+
+
+def _store_bronze(spark: SparkSession, typed: DataFrame, source: str, paths: LakePaths,
+                  sample_size: int | None) -> BronzeResult:
+    """Write typed rows over the previous Bronze, then count its nulls and rows as stored."""
     write_table(typed, paths.bronze)
     stored = read_parquet(spark, paths.bronze)
+    nulls = store_null_counts(spark, stored, paths.nulls("bronze"))
     rows = stored.count()
     manifest = write_manifest(spark, paths.manifest, source, rows, stored.columns,
                               sample_size or None, paths.bronze)
-    return BronzeResult(stored, manifest, quality.null_profile(stored), rows)
+    return BronzeResult(stored, manifest, quality.ranked_nulls(nulls), rows)
+
+
+def store_null_counts(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """Count the nulls of every column and store the counts, a row per column."""
+    write_table(quality.null_counts(table).coalesce(1), path)
+    return read_parquet(spark, path)
 
 
 @dataclass
@@ -118,8 +156,11 @@ def silver_clean(spark: SparkSession, paths: LakePaths, exclude: Sequence[str] =
     filled, fills = silver_ops.impute_medians(usable, exclude)
     write_table(filled.select(*[c for c in SILVER_COLUMNS if c in filled.columns]), paths.silver)
     stored = read_parquet(spark, paths.silver)
-    audit = quality.row_audit(features)
-    return SilverResult(stored, audit, quality.null_profile(stored), fills)
+    # The audit parses the required columns alone, not whole loans.
+    required = bronze.select(*[c for c in REQUIRED_SILVER_COLUMNS if c in bronze.columns])
+    write_table(quality.row_audit(silver_ops.loan_features(required)), paths.row_audit)
+    nulls = store_null_counts(spark, stored, paths.nulls("silver"))
+    return SilverResult(stored, read_parquet(spark, paths.row_audit), quality.ranked_nulls(nulls), fills)
 
 
 def mart_report(spark: SparkSession, marts: dict[str, DataFrame]) -> DataFrame:
@@ -151,15 +192,94 @@ def write_mart(df: DataFrame, name: str, path: str) -> None:
     write_table(df.repartition(1).sortWithinPartitions(*mart_ops.mart_sort(name)), path)
 
 
+def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], gold: str) -> dict[str, DataFrame]:
+    """Write marts to a new folder under ``gold``, then switch readers over to all of them with one record.
+
+    If any of them fails, the record isn't written and the previous marts stay in place. Returns them as
+    stored. Earlier versions stay on disk, as a reader may still be using them.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    written = {name: f"{gold}/versions/{version}/{name}" for name in marts}
+    for name, mart in marts.items():
+        write_mart(mart, name, written[name])
+    record = spark.createDataFrame([(name, version, path) for name, path in written.items()], "mart string, version string, path string")
+    record.coalesce(1).write.mode("append").parquet(f"{gold}/published")
+    return {name: read_parquet(spark, path) for name, path in written.items()}
+
+
+def published_marts(spark: SparkSession, gold: str) -> dict[str, DataFrame]:
+    """The marts that were published last, by name."""
+    record = stored_table(spark, f"{gold}/published")
+    if record is None:
+        raise FileNotFoundError(f"no marts published under {gold}")
+    latest = record.groupBy("mart").agg(F.max_by("path", "version").alias("path"))  # a row per mart
+    return {row["mart"]: read_parquet(spark, row["path"]) for row in latest.collect()}
+
+
 def gold_publish(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    """Build the four marts from the stored Silver, write each in its sorted order over the
-    previous one, and report per mart the rows, loans, defaults and funding written."""
+    """Sum up the stored Silver in one pass, build the four marts from the sums, write each in its sorted
+    order and publish them together; reports per mart the rows, loans, defaults and funding written."""
+    write_table(mart_sums.loan_sums(read_parquet(spark, paths.silver)).coalesce(1), paths.mart_sums)
+    marts = mart_sums.marts_from_sums(read_parquet(spark, paths.mart_sums))
+    return mart_report(spark, publish_marts(spark, marts, paths.gold))
+
+
+def csv_to_marts(spark: SparkSession, csv_path: str, paths: LakePaths) -> DataFrame:
+    """The whole run from delivered CSV files through Bronze and Silver to the published marts."""
+    csv_ingest(spark, csv_path, paths)
+    silver_clean(spark, paths)
+    return gold_publish(spark, paths)
+
+
+def merge_feed(spark: SparkSession, feed: DataFrame, paths: LakePaths) -> DataFrame:
+    """Bring the servicer's messages into the stored Silver loans and store the merged table, with a record
+    of how many loans changed and how many reported loans aren't listed. Returns the merged table."""
     silver = read_parquet(spark, paths.silver)
-    marts = build_marts(silver)
-    for name, df in marts.items():
-        write_mart(df, name, paths.mart(name))
-    stored = {name: read_parquet(spark, paths.mart(name)) for name in marts}
-    return mart_report(spark, stored)
+    current = cut_lineage(feed_ops.current_status(feed_ops.feed_dedup(feed)))
+    write_table(feed_ops.loan_status_upsert(silver, current), paths.serviced)
+    merged = read_parquet(spark, paths.serviced)
+    known = merged.where("updated").select(F.col("id").alias("loan_id")).distinct()
+    unlisted = current.join(known, "loan_id", "left_anti").agg(F.count("*").alias("unlisted_loans"))
+    counts = merged.agg(F.count_if("updated").alias("updated_rows"), F.count("*").alias("rows"))
+    write_table(counts.join(F.broadcast(unlisted)).coalesce(1), paths.feed_audit)
+    return merged
+
+
+def servicing_mart_refresh(spark: SparkSession, feed: DataFrame, paths: LakePaths) -> DataFrame:
+    """Publish the marts as they stand after the servicer's messages, and report how each changed.
+
+    The sums behind the published marts lose the old state of every reported loan and gain its new one;
+    loans without messages aren't summed again.
+    """
+    sums = read_parquet(spark, paths.mart_sums)
+    before = mart_report(spark, {n: m for n, m in mart_sums.marts_from_sums(sums).items()})
+    merged = merge_feed(spark, feed, paths)
+    columns = [c for c in mart_sums.SUMMED_COLUMNS if c in merged.columns]
+    reported = merged.where("updated").select("id").distinct()
+    old = read_parquet(spark, paths.silver).join(reported, "id", "left_semi").select(*columns, F.lit(-1).alias("_times"))
+    new = merged.where("updated").select(*columns, F.lit(1).alias("_times"))
+    change = cut_lineage(mart_sums.loan_sums(old.unionByName(new), weight="_times"))
+    marts = mart_sums.marts_from_sums(sums.unionByName(change))
+    after = mart_report(spark, publish_marts(spark, marts, paths.gold))
+    was = before.select("mart", F.col("loans").alias("loans_before"), F.col("defaults").alias("defaults_before"))
+    return after.join(F.broadcast(was), "mart")  # four rows
+
+
+def log_quality(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """Add the quality of the Bronze and Silver tables as stored to the log, and return these records: per
+    layer and column the run's instant, rows entering and leaving the layer, and the column's nulls."""
+    run_at = dt.datetime.now(dt.timezone.utc)
+    bronze, silver = (read_parquet(spark, paths.nulls(layer)) for layer in ("bronze", "silver"))
+    entered = bronze.agg(F.max("rows")).first()[0]
+    records = [
+        counts.select(
+            F.lit(run_at).alias("run_at"), F.lit(layer).alias("layer"), "column", F.lit(entered).cast("long").alias("rows_in"),
+            F.col("rows").alias("rows_out"), "null_count", quality.null_pct().alias("null_pct"),
+        )
+        for layer, counts in (("bronze", bronze), ("silver", silver))
+    ]
+    records[0].unionByName(records[1]).coalesce(1).write.mode("append").parquet(paths.quality_log)
+    return read_parquet(spark, paths.quality_log).where(F.col("run_at") == F.lit(run_at))
 
 
 def raw_to_marts(spark: SparkSession, raw: DataFrame, source: str, paths: LakePaths,
@@ -180,8 +300,7 @@ def raw_to_marts(spark: SparkSession, raw: DataFrame, source: str, paths: LakePa
             raise ValueError(f"unknown layer: {layer}")
         log.info("layer %s done in %.1f s", layer, time.perf_counter() - start)
     if report is None:
-        marts = {name: read_parquet(spark, paths.mart(name)) for name in MART_NAMES}
-        report = mart_report(spark, marts)
+        report = mart_report(spark, published_marts(spark, paths.gold))
     return report
 
 
@@ -208,10 +327,10 @@ def quarantine_frame(raw: DataFrame) -> DataFrame:
 
 def ingested_files(spark: SparkSession, registry: str) -> DataFrame:
     """Files recorded by completed incremental runs (one row per file)."""
-    try:
-        return read_parquet(spark, registry).select("source_file").distinct()
-    except FileNotFoundError:
+    record = stored_table(spark, registry)
+    if record is None:
         return spark.createDataFrame([], "source_file string")
+    return record.select("source_file").distinct()
 
 
 def incremental_file_ingest(spark: SparkSession, raw: DataFrame, source: str, bronze_path: str,
@@ -241,95 +360,54 @@ def incremental_file_ingest(spark: SparkSession, raw: DataFrame, source: str, br
 
 
 # ---------------------------------------------------------------------------------------
-# Incremental marts: recompute only the mart groups that new files touch.
-
-# Per mart: the Silver columns that restrict its input rows, and the mart columns that
-# identify the groups built from them. grade_performance is restricted by sub-grade
-# alone, since its dominant band counts every loan of the sub-grade whatever its grade.
-_MART_SCOPE = {
-    "credit_summary": (("issue_year", "issue_quarter", "issue_month"), ("issue_year", "issue_quarter", "issue_month")),
-    "vintage_analysis": (("issue_year", "issue_quarter", "grade"), ("vintage_quarter", "grade")),
-    "grade_performance": (("sub_grade",), ("sub_grade",)),
-    "geo_distribution": (("addr_state",), ("addr_state",)),
-}
-
-
-def _mart_keys(name: str, rows: DataFrame) -> DataFrame:
-    """The mart-level keys of the groups that ``rows`` contribute to."""
-    silver_keys, _ = _MART_SCOPE[name]
-    keys = rows.select(*silver_keys).distinct()
-    if name == "vintage_analysis":
-        keys = keys.select(
-            F.concat(F.col("issue_year").cast("string"), F.lit("-Q"), F.col("issue_quarter").cast("string"))
-            .alias("vintage_quarter"), "grade", "issue_year", "issue_quarter")
-    return keys
+# Incremental marts: new files add to sums and value counts, from which everything follows.
+
+#: Files that are named one by one, so that only their folders are read; more are found by a join.
+NAMED_FILES = 10_000
+
+
+def _of_files(table: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of some source files."""
+    names = [row[0] for row in files.limit(NAMED_FILES + 1).collect()]
+    if len(names) > NAMED_FILES:
+        return table.join(files, "source_file", "left_semi")
+    return table.where(F.col("source_file").isin(names))
+
+
+def _write_files(rows: DataFrame, path: str) -> None:
+    """Write the rows of some source files, each over what was stored for that file."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(path))
 
 
 def incremental_mart_refresh(spark: SparkSession, raw: DataFrame, source: str, root: str,
                              exclude: Sequence[str] = ()) -> DataFrame:
-    """Bring Bronze, the usable Silver rows and the four marts up to date with the
-    delivered files, recomputing only what new files change.
+    """Bring Bronze, the usable Silver rows and the four marts up to date with the delivered files. Loans
+    of earlier files aren't read again.
 
-    New files are ingested and their rows featurised and appended per file. Imputation
-    values are always recomputed over every usable row; when they differ from the stored
-    ones every mart is rebuilt, since filled values may move rows anywhere. Otherwise each
-    mart recomputes only the groups whose keys occur in the new rows, from all rows with
-    those keys, and keeps its other groups. Returns the Gold report.
+    Each new file's loans are cleaned and stored; beside them are stored how often each number occurs in
+    the file, and its sums for the marts. Both kinds add up over all files: the counts to null shares and
+    exact medians, the sums, with gaps filled by these medians, to the marts. Returns the Gold report.
 
-    Each step keeps its own record of the files that it has taken in, written after the step has
-    committed. A rerun after a stop therefore resumes each step with the files that it lacks.
+    Files are recorded after all of this is stored for them, and what is stored for a file replaces what was
+    stored before. A rerun after a stop therefore repeats the files that it lacks, and publishes the marts.
     """
     r = root.rstrip("/")
-    bronze_path, usable_path, fills_path = f"{r}/bronze", f"{r}/silver_usable", f"{r}/imputation_values"
+    bronze_path, done = f"{r}/bronze", f"{r}/summed_files"
     incremental_file_ingest(spark, raw, source, bronze_path, f"{r}/ingested_files", f"{r}/manifests")
-    bronze = read_parquet(spark, bronze_path)
     ingested = ingested_files(spark, f"{r}/ingested_files")
-
-    def pending(record: str) -> DataFrame:
-        return cut_lineage(ingested.join(ingested_files(spark, record), "source_file", "left_anti"))
-
-    new_files = pending(f"{r}/silver_files")
+    new_files = cut_lineage(ingested.join(ingested_files(spark, done), "source_file", "left_anti"))
     if new_files.take(1):
-        fresh = silver_ops.drop_unusable(silver_ops.loan_features(bronze.join(new_files, "source_file", "left_semi")))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(usable_path))
-        new_files.write.mode("append").parquet(f"{r}/silver_files")
-    usable = read_parquet(spark, usable_path)
-    values = silver_ops.imputation_values(usable.drop("source_file"), exclude)
-    current = {row["column"]: row["median"] for row in values.collect()}
-    try:
-        stored_fills = {row["column"]: row["median"] for row in read_parquet(spark, fills_path).collect()}
-    except FileNotFoundError:
-        stored_fills = None
-    types = {f.name: f.dataType for f in usable.schema.fields}
-    silver = usable.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in current.items()})
-
-    paths = {name: f"{r}/gold/{name}" for name in MART_NAMES}
-    full = stored_fills != current or not all(_exists(spark, p) for p in paths.values())
-    for name in MART_NAMES:
-        build = mart_ops.MART_BUILDERS[name]
-        new_files = pending(f"{r}/mart_files/{name}")
-        new_rows = silver.join(new_files, "source_file", "left_semi")
-        if full:
-            fresh_mart = build(silver.drop("source_file"))
-        elif not new_files.take(1):
-            continue
-        else:
-            silver_keys, mart_keys = _MART_SCOPE[name]
-            touched = _mart_keys(name, new_rows)
-            scoped = silver.join(touched.select(*silver_keys), list(silver_keys), "left_semi")
-            redone = build(scoped.drop("source_file"))
-            kept = read_parquet(spark, paths[name]).join(touched.select(*mart_keys), list(mart_keys), "left_anti")
-            fresh_mart = cut_lineage(kept.unionByName(redone, allowMissingColumns=False))
-        write_mart(fresh_mart, name, paths[name])
-        new_files.write.mode("append").parquet(f"{r}/mart_files/{name}")
-    write_table(values.coalesce(1), fills_path)
-    return mart_report(spark, {name: read_parquet(spark, p) for name, p in paths.items()})
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        read_parquet(spark, path)
-        return True
-    except FileNotFoundError:
-        return False
+        features = silver_ops.loan_features(_of_files(read_parquet(spark, bronze_path), new_files))
+        fresh = cut_lineage(silver_ops.drop_unusable(features))
+        _write_files(fresh, f"{r}/silver_usable")
+        numbers = silver_ops.numeric_columns(fresh)
+        _write_files(mart_sums.value_counts(fresh, numbers, ["source_file"]), f"{r}/value_counts")
+        _write_files(mart_sums.loan_sums(fresh, ["source_file"]), f"{r}/mart_sums")
+        new_files.write.mode("append").parquet(done)
+    counts, sums = stored_table(spark, f"{r}/value_counts"), stored_table(spark, f"{r}/mart_sums")
+    if counts is None or sums is None:
+        raise ValueError(f"{source} holds no usable loans yet")
+    values = silver_ops.imputation_from_counts(counts, exclude).collect()  # a row per numeric column at most
+    fills = {row["column"]: row["median"] for row in values}
+    return mart_report(spark, publish_marts(spark, mart_sums.marts_from_sums(sums, fills), f"{r}/gold"))

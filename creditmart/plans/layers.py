@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from creditmart.operators import quality
 from creditmart.plans import jobs
-from creditmart.schema import MART_NAMES
 from creditmart.session import lake_root
 from creditmart.sources.tables import RAW_LOANS, raw_loans, read_parquet, table_path
 
@@ -85,8 +84,7 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def marts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report of the marts currently stored for ``source_dir``."""
-    paths = lake_for(spark, source_dir)
-    return jobs.mart_report(spark, {n: read_parquet(spark, paths.mart(n)) for n in MART_NAMES})
+    return jobs.mart_report(spark, jobs.published_marts(spark, lake_for(spark, source_dir).gold))
 
 
 def bronze_profile(spark: SparkSession, source_dir: str) -> DataFrame:

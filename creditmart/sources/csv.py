@@ -69,12 +69,17 @@ def read_csv_lines(spark: SparkSession, path: str, most_cells: int = MOST_CELLS)
     )
 
 
-def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Data records of the delivered loan CSV files under ``path``: ``source_file``,
-    ``line_no`` and every loan column as text, missing tokens as null, totals lines dropped."""
+def csv_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data records of the delivered loan CSV files under ``path``: ``source_file``, ``line_no`` and every
+    loan column as delivered text. Each file's totals lines are dropped here, once."""
     lines = read_csv_lines(spark, path)
-    loan_cols = [c for c in lines.columns if c not in (*POSITION_COLUMNS, "_records")]
-    data = lines.where(F.col("line_no") <= F.col("_records") + 1 - TOTALS_LINES)
+    return lines.where(F.col("line_no") <= F.col("_records") + 1 - TOTALS_LINES).drop("_records")
+
+
+def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The data records with missing tokens as null."""
+    data = csv_data_lines(spark, path)
+    loan_cols = [c for c in data.columns if c not in POSITION_COLUMNS]
     return data.select(*POSITION_COLUMNS, *[missing_to_null(F.col(f"`{c}`")).alias(c) for c in loan_cols])
 
 

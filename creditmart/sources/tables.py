@@ -28,6 +28,19 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no write has finished yet: the folder is missing, or a
+    stopped job left it without a table."""
+    try:
+        return read_parquet(spark, path)
+    except FileNotFoundError:
+        return None
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``source_dir``."""
     return read_parquet(spark, table_path(source_dir, name))

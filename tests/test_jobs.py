@@ -26,7 +26,7 @@ def test_raw_to_marts_is_idempotent_and_layers_refresh_alone(spark, scratch_dir)
     manifest = spark.read.json(paths.manifest).first()
     assert manifest["rows"] == read_parquet(spark, paths.bronze).count()
     assert manifest["sample_size"] is None and manifest["columns"][0] == "id"
-    geo = read_parquet(spark, paths.mart("geo_distribution")).collect()
+    geo = jobs.published_marts(spark, paths.gold)["geo_distribution"].collect()
     counts = [r.loan_count for r in geo]
     assert counts == sorted(counts, reverse=True)
 
@@ -59,7 +59,7 @@ def test_incremental_mart_refresh_equals_full_rebuild(spark, scratch_dir):
         jobs.incremental_mart_refresh(spark, raw.where(F.col("source_file").isin(files[:upto])), "raw", root)
     full = jobs.build_marts(silver_frame(spark, src))
     for name, want in full.items():
-        got = read_parquet(spark, f"{root}/gold/{name}")
+        got = jobs.published_marts(spark, f"{root}/gold")[name]
         cols = want.columns
         rows_got = sorted(map(tuple, got.select(*cols).collect()), key=str)
         rows_want = sorted(map(tuple, want.collect()), key=str)
