@@ -20,7 +20,9 @@ from creditmart.functions import (
     strip_text,
     utc_date,
 )
+from creditmart.operators.ranking import running_totals
 from creditmart.schema import DELINQUENT_STATUSES, FEED_STATUSES
+from creditmart.session import cut_lineage
 
 FEED_COLUMNS = (
     "event_id", "loan_id", "reported_at", "received_at", "loan_status", "total_pymnt", "recoveries", "last_pymnt_d",
@@ -92,6 +94,26 @@ def current_status(dedup: DataFrame) -> DataFrame:
     return valid_messages(dedup).groupBy("loan_id").agg(*status_aggregates()).select(*CURRENT_STATUS_COLUMNS)
 
 
+def status_history(dedup: DataFrame) -> DataFrame:
+    """Every reported loan's periods of unchanged status: ``status``, ``valid_from``, ``valid_to`` (null while
+    it lasts) and the ``reports`` in it.
+
+    Messages are numbered within their loan by a distributed running count, so the one before is found by
+    an equal number, and a loan with very many messages is spread over tasks like any other.
+    """
+    counting = valid_messages(dedup).groupBy("loan_id", "reported_at").agg(latest("status").alias("status"))
+    placed = running_totals(counting, ["loan_id"], ["reported_at"], out="_place")
+    before = placed.select("loan_id", (F.col("_place") + 1).alias("_place"), F.col("status").alias("_before"))
+    marked = placed.join(before, ["loan_id", "_place"], "left")
+    marked = marked.withColumn("_new", (~F.col("status").eqNullSafe(F.col("_before"))).cast("int"))
+    periods = running_totals(marked, ["loan_id"], ["reported_at"], weight="_new", out="_period")
+    periods = periods.groupBy("loan_id", "_period").agg(
+        F.first("status").alias("status"), F.min("reported_at").alias("valid_from"), F.count("*").alias("reports"))
+    periods = cut_lineage(periods)
+    following = periods.select("loan_id", (F.col("_period") - 1).alias("_period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, ["loan_id", "_period"], "left").select("loan_id", "status", "valid_from", "valid_to", "reports")
+
+
 def monthly_status(dedup: DataFrame) -> DataFrame:
     """Per loan and calendar month (UTC) of reporting, the status of its latest valid message."""
     month = F.trunc(utc_date(F.col("reported_at")), "month")

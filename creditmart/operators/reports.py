@@ -252,15 +252,13 @@ def months_to_default(silver: DataFrame) -> DataFrame:
         (F.sum(F.col("months_on_book") * F.col("n")) / F.sum("n")).cast("double").alias("mean_months"),
         F.percentile(F.col("months_on_book"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_p"),
     )
-    never = defaulted.where(F.col("last_pymnt_d").isNull()).groupBy("vintage_quarter").agg(
-        F.count(F.lit(1)).alias("never_paid")
-    )
-    return stats.join(never, "vintage_quarter", "left").select(
-        "vintage_quarter", "loans", "mean_months",
+    vintages = defaulted.groupBy("vintage_quarter").agg(F.count_if(F.col("last_pymnt_d").isNull()).alias("never_paid"))
+    return vintages.join(stats, "vintage_quarter", "left").select(
+        "vintage_quarter", F.coalesce("loans", F.lit(0)).cast("long").alias("loans"), "mean_months",
         F.col("_p")[0].cast("double").alias("p25"),
         F.col("_p")[1].cast("double").alias("p50"),
         F.col("_p")[2].cast("double").alias("p75"),
-        F.coalesce(F.col("never_paid"), F.lit(0)).cast("long").alias("never_paid"),
+        "never_paid",
     )
 
 

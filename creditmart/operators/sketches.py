@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.sources.tables import POSITION_COLUMNS
+
 from creditmart.functions import strip_text
 from creditmart.functions.parsing import WHITESPACE_RUN
 
@@ -63,12 +65,12 @@ def _misra_gries(k: int):
     return summarise
 
 
-def approx_top_titles(silver: DataFrame, top: int = 20, k: int = 2000, min_share: float = 0.015) -> DataFrame:
+def approx_top_titles(silver: DataFrame, k: int = 2000, min_share: float = 0.015) -> DataFrame:
     """The most frequent title forms with estimated counts, from one bounded-memory pass.
 
     Each partition keeps a Misra-Gries summary of at most ``k`` counters; summing them
     gives estimates that undercount by at most ``rows / (k + 1)``. Only forms whose
-    estimate reaches ``min_share`` of the rows are reported, at most ``top`` of them.
+    estimate reaches ``min_share`` of the rows are reported.
     """
     forms = silver.where(F.col("title").isNotNull() & (F.col("title") != "")).select(
         title_form(F.col("title")).alias("form")
@@ -79,7 +81,7 @@ def approx_top_titles(silver: DataFrame, top: int = 20, k: int = 2000, min_share
     candidates = merged.where(F.col("form").isNotNull()).withColumn("_k", F.lit(0))
     # ``total`` is exactly one row, so broadcasting it is bounded.
     scored = candidates.join(F.broadcast(total), "_k")
-    kept = scored.where(F.col("n") >= F.col("_rows") * F.lit(min_share)).orderBy(F.desc("n"), F.asc("form")).limit(top)
+    kept = scored.where(F.col("n") >= F.col("_rows") * F.lit(min_share))
     order = Window.orderBy(F.desc("n"), F.asc("form"))
     return kept.select(
         F.row_number().over(order).cast("int").alias("rank"), F.col("form").alias("title_form"),
@@ -87,17 +89,9 @@ def approx_top_titles(silver: DataFrame, top: int = 20, k: int = 2000, min_share
     )
 
 
-def _row_uniform(seed: int, cols: list[str]) -> F.Column:
-    """A uniform number in [0, 1) from a seeded hash of the row's values, so the draw does
-    not depend on partitioning or row order."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-
-
-def stratified_loan_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 7,
-                           stratum: str = "grade") -> DataFrame:
-    """Each row kept independently with probability ``fraction`` within its ``stratum``
-    (null is its own stratum). With one fraction for every stratum the draw is a seeded
-    Bernoulli trial per row; the same seed and input keep the same rows."""
-    fractions = F.lit(fraction)
-    return silver.where(_row_uniform(seed, [stratum, *[c for c in silver.columns if c != stratum]]) < fractions)
+def stratified_loan_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Each row kept independently with probability ``fraction``, and so within each grade. A row's draw is a
+    seeded hash of its file position, which ``lines`` carries: equal loans are drawn apart, and the same
+    seed and input keep the same rows."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *POSITION_COLUMNS), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    return lines.where(draw < fraction).drop(*POSITION_COLUMNS)

@@ -15,6 +15,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from creditmart.operators import feed as feed_ops
 from creditmart.operators import mart_sums
 from creditmart.operators import marts as mart_ops
 from creditmart.operators import quality
+from creditmart.operators import reports
 from creditmart.operators import silver as silver_ops
 from creditmart.schema import BRONZE_COLUMNS, MART_NAMES, REQUIRED_SILVER_COLUMNS, SILVER_COLUMNS
 from creditmart.session import cut_lineage
@@ -50,6 +52,7 @@ class LakePaths:
     gold: str = field(init=False)
     quarantine: str = field(init=False)
     serviced: str = field(init=False)
+    dashboard: str = field(init=False)
     feed_audit: str = field(init=False)
     quality_log: str = field(init=False)
 
@@ -61,6 +64,7 @@ class LakePaths:
         self.gold = f"{r}/gold"
         self.quarantine = f"{r}/silver/quarantine"
         self.serviced = f"{r}/silver/loans_serviced"
+        self.dashboard = f"{r}/dashboard"
         self.feed_audit = f"{r}/silver/feed_audit"
         self.quality_log = f"{r}/quality_log"
 
@@ -188,8 +192,10 @@ def build_marts(silver: DataFrame) -> dict[str, DataFrame]:
 
 def write_mart(df: DataFrame, name: str, path: str) -> None:
     """Write a mart as one file in its stored order; marts hold one row per group of a
-    bounded domain (months, grades, states), so a single sorted file is small."""
-    write_table(df.repartition(1).sortWithinPartitions(*mart_ops.mart_sort(name)), path)
+    bounded domain (months, grades, states), so a single sorted file is small. Other reports
+    have no stored order."""
+    single = df.repartition(1)
+    write_table(single.sortWithinPartitions(*mart_ops.mart_sort(name)) if name in mart_ops.MART_ORDER else single, path)
 
 
 def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], gold: str) -> dict[str, DataFrame]:
@@ -239,9 +245,9 @@ def merge_feed(spark: SparkSession, feed: DataFrame, paths: LakePaths) -> DataFr
     write_table(feed_ops.loan_status_upsert(silver, current), paths.serviced)
     merged = read_parquet(spark, paths.serviced)
     known = merged.where("updated").select(F.col("id").alias("loan_id")).distinct()
-    unlisted = current.join(known, "loan_id", "left_anti").agg(F.count("*").alias("unlisted_loans"))
-    counts = merged.agg(F.count_if("updated").alias("updated_rows"), F.count("*").alias("rows"))
-    write_table(counts.join(F.broadcast(unlisted)).coalesce(1), paths.feed_audit)
+    unlisted = current.join(known, "loan_id", "left_anti").count()
+    counts = merged.agg(F.count("*").alias("rows"), F.count_if("updated").alias("updated_rows"))
+    write_table(counts.withColumn("unlisted_loans", F.lit(unlisted)), paths.feed_audit)
     return merged
 
 
@@ -252,7 +258,7 @@ def servicing_mart_refresh(spark: SparkSession, feed: DataFrame, paths: LakePath
     loans without messages aren't summed again.
     """
     sums = read_parquet(spark, paths.mart_sums)
-    before = mart_report(spark, {n: m for n, m in mart_sums.marts_from_sums(sums).items()})
+    before = cut_lineage(mart_report(spark, mart_sums.marts_from_sums(sums)))
     merged = merge_feed(spark, feed, paths)
     columns = [c for c in mart_sums.SUMMED_COLUMNS if c in merged.columns]
     reported = merged.where("updated").select("id").distinct()
@@ -265,6 +271,28 @@ def servicing_mart_refresh(spark: SparkSession, feed: DataFrame, paths: LakePath
     return after.join(F.broadcast(was), "mart")  # four rows
 
 
+def dashboard_publish(spark: SparkSession, regions: DataFrame, paths: LakePaths) -> DataFrame:
+    """Build the dashboard's four reports from the stored Silver table, publish them together, and report
+    per table its rows, loans, defaults and funding (the trend's months only, as it repeats them by
+    quarter and year)."""
+    silver = read_parquet(spark, paths.silver)
+    tables = publish_marts(spark, {
+        "portfolio_kpis": reports.portfolio_kpis(silver),
+        "period_trend": reports.period_trend(silver),
+        "grade_mix": reports.grade_mix(silver),
+        "region_rollup": reports.region_rollup(silver, regions),
+    }, paths.dashboard)
+    kpis = tables["portfolio_kpis"].withColumnsRenamed({f"total_{c}": c for c in ("loans", "defaults", "funded")})
+    once = {**tables, "portfolio_kpis": kpis, "period_trend": tables["period_trend"].where("grain = 'month'")}
+    parts = [
+        table.agg(
+            F.lit(name).alias("report"), F.lit(tables[name].count()).cast("long").alias("rows"),
+            *(F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in (("loans", "long"), ("defaults", "long"), ("funded", "double"))))
+        for name, table in once.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def log_quality(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """Add the quality of the Bronze and Silver tables as stored to the log, and return these records: per
     layer and column the run's instant, rows entering and leaving the layer, and the column's nulls."""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.operators import quality
-from creditmart.plans import jobs
+from creditmart.plans import jobs, loans
 from creditmart.session import lake_root
-from creditmart.sources.tables import RAW_LOANS, raw_loans, read_parquet, table_path
+from creditmart.sources.tables import RAW_LOANS, loan_status_feed, raw_loans, read_parquet, state_regions, table_path
 
 
 def lake_for(spark: SparkSession, source_dir: str) -> jobs.LakePaths:
@@ -82,6 +82,55 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.incremental_mart_refresh(spark, raw_loans(spark, source_dir), table_path(source_dir, RAW_LOANS), root)
 
 
+def _published(spark: SparkSession, source_dir: str, name: str, mart: DataFrame) -> DataFrame:
+    """Publish one mart over its previous version; returns it as stored."""
+    return jobs.publish_marts(spark, {name: mart}, lake_for(spark, source_dir).gold)[name]
+
+
+def credit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the monthly mart of settled loans."""
+    return _published(spark, source_dir, "credit_summary", loans.credit_summary(spark, source_dir))
+
+
+def vintage_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the cohort mart per issue quarter and grade."""
+    return _published(spark, source_dir, "vintage_analysis", loans.vintage_analysis(spark, source_dir))
+
+
+def grade_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the mart per grade and sub-grade."""
+    return _published(spark, source_dir, "grade_performance", loans.grade_performance(spark, source_dir))
+
+
+def geo_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the mart per state."""
+    return _published(spark, source_dir, "geo_distribution", loans.geo_distribution(spark, source_dir))
+
+
+def loan_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh Silver, merge the servicing feed into it and store the merged loans; returns them."""
+    silver_clean_job(spark, source_dir)
+    return jobs.merge_feed(spark, loan_status_feed(spark, source_dir), lake_for(spark, source_dir))
+
+
+def servicing_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers, then bring the servicer's messages into the marts; returns how each changed."""
+    raw_to_marts(spark, source_dir)
+    return jobs.servicing_mart_refresh(spark, loan_status_feed(spark, source_dir), lake_for(spark, source_dir))
+
+
+def dashboard_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh Silver and publish the dashboard's report tables from it; returns what was written."""
+    silver_clean_job(spark, source_dir)
+    return jobs.dashboard_publish(spark, state_regions(spark, source_dir), lake_for(spark, source_dir))
+
+
+def run_quality_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers and log the quality of their tables; returns this run's records."""
+    raw_to_marts(spark, source_dir)
+    return jobs.log_quality(spark, lake_for(spark, source_dir))
+
+
 def marts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report of the marts currently stored for ``source_dir``."""
     return jobs.mart_report(spark, jobs.published_marts(spark, lake_for(spark, source_dir).gold))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from creditmart.operators import bronze as bronze_ops
 from creditmart.operators import marts as mart_ops
+from creditmart.operators import profiles
 from creditmart.operators import quality
 from creditmart.operators import reports
 from creditmart.operators import risk_model
 from creditmart.operators import silver as silver_ops
 from creditmart.operators import sketches
-from creditmart.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from creditmart.schema import BRONZE_COLUMNS, CATEGORICAL_COLUMNS, SILVER_COLUMNS
 from creditmart.sources.tables import POSITION_COLUMNS, raw_loans, state_regions
 
 
@@ -213,6 +214,22 @@ def top_states_by_default_rate(spark: SparkSession, source_dir: str) -> DataFram
     return reports.top_states_by_default_rate(silver_frame(spark, source_dir, "id", "addr_state", "is_default"))
 
 
+def riskiest_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Default rate of every loan profile with at least 100 settled loans, riskiest first."""
+    return profiles.riskiest_profiles(silver_frame(spark, source_dir, *profiles.PROFILE_ATTRIBUTES, "is_default"))
+
+
+def risk_driver_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each attribute alone tells which loans default."""
+    return profiles.risk_driver_ranking(silver_frame(spark, source_dir, *profiles.RISK_DRIVERS, "is_default"))
+
+
+def default_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each issue year's defaults as foretold from the years before."""
+    columns = [*profiles.SCORECARD_TEXTS, *profiles.SCORECARD_STEPS, "issue_year", "is_default"]
+    return profiles.default_model_backtest(silver_frame(spark, source_dir, *columns))
+
+
 def active_book_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active loans and funding per status."""
     silver = silver_frame(
@@ -239,7 +256,7 @@ def row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sorted levels and codes of the categorical Silver columns."""
-    return quality.category_levels(silver_frame(spark, source_dir))
+    return quality.category_levels(silver_frame(spark, source_dir, *CATEGORICAL_COLUMNS))
 
 
 def bronze_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +337,8 @@ def approx_top_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stratified_loan_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A 1% sample of clean loans per grade."""
-    return sketches.stratified_loan_sample(silver_clean(spark, source_dir))
+    silver = silver_ops.silver_rows(bronze_frame(spark, source_dir, keep_position=True))
+    return sketches.stratified_loan_sample(silver)
 
 
 def default_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:

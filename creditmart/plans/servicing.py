@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.operators import feed as feed_ops
-from creditmart.plans.loans import bronze_frame, silver_frame
+from creditmart.plans.loans import bronze_frame
 from creditmart.sources.tables import loan_status_feed
 
 
@@ -46,9 +46,9 @@ def feed_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_ops.feed_orphans(feed_dedup(spark, source_dir), bronze_frame(spark, source_dir).select("id"))
 
 
-def loan_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver loans with the feed's current state applied (without writing them)."""
-    return feed_ops.loan_status_upsert(silver_frame(spark, source_dir), current_status_snapshot(spark, source_dir))
+def loan_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reported loan's periods of unchanged status."""
+    return feed_ops.status_history(feed_dedup(spark, source_dir))
 
 
 def roll_rate_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:

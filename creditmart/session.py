@@ -9,7 +9,10 @@ have to be shared storage. Lineage is cut by writing a Parquet table into the fo
 from __future__ import annotations
 
 import atexit
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,9 @@ def work_dir(spark: SparkSession) -> str:
     return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints").rstrip("/")
 
 
+#: Folders of intermediate tables, per thread in use by :func:`temporary_tables`, else for the whole process.
 _written: list[str] = []
+_scope = threading.local()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/tables-{uuid.uuid4().hex}"
-    _written.append(path)
+    getattr(_scope, "written", _written).append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -52,9 +57,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def release_tables() -> None:
     """Delete the intermediate tables that this process has written. DataFrames that still
     read them can't be used afterwards."""
+    _delete(_written)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the intermediate tables that this thread writes within the block as soon as it ends."""
+    _scope.written = []
+    try:
+        yield
+    finally:
+        _delete(_scope.__dict__.pop("written"))
+
+
+def _delete(paths: list[str]) -> None:
     jvm = SparkContext._jvm
-    while _written and jvm is not None:
-        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+    while paths and jvm is not None:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
         path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.operators import feed as feed_ops
-from creditmart.session import cut_lineage
-from creditmart.sources.tables import read_parquet
+from creditmart.session import cut_lineage, temporary_tables
+from creditmart.sources.tables import stored_table
 
 #: Parts of the current-status table; a batch rewrites those that its loans fall in.
 STATUS_BUCKETS = 16
@@ -90,13 +90,6 @@ def status_parts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_parquet(spark, path)
-    except FileNotFoundError:
-        return None
-
-
 def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Write ``rows``, replacing the partitions that they fall in and no others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -109,7 +102,7 @@ def apply_batch(batch: DataFrame, batch_id: int, table_path: str, buckets: int =
     month = F.coalesce(F.date_format("reported_at", "yyyy-MM"), F.lit("none"))
     messages = feed_ops.normalise_feed(batch).where(F.col("status").isNotNull()).dropDuplicates(["event_id"])
     messages = cut_lineage(messages.withColumn("month", month))
-    seen = _stored(spark, f"{root}/seen")
+    seen = stored_table(spark, f"{root}/seen")
     if seen is not None:
         months = [r[0] for r in messages.select("month").distinct().collect()]  # twelve for each year of the feed
         others = seen.where(F.col("month").isin(months) & (F.col("batch_id") != batch_id))
@@ -120,7 +113,7 @@ def apply_batch(batch: DataFrame, batch_id: int, table_path: str, buckets: int =
     columns = new.columns
     rows = F.struct(*columns)
     new = cut_lineage(new.withColumn("bucket", bucket))
-    stored = _stored(spark, f"{root}/loans")
+    stored = stored_table(spark, f"{root}/loans")
     if stored is None:
         old = new.select("loan_id", "bucket", rows.alias("before")).limit(0)
     else:
@@ -152,7 +145,8 @@ def start_status_upsert(stream: DataFrame, table_path: str, checkpoint: str,
     progress is checkpointed at ``checkpoint``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, table_path)
+        with temporary_tables():  # a stream never ends, so neither would they
+            apply_batch(batch, batch_id, table_path)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -161,7 +155,7 @@ def start_status_upsert(stream: DataFrame, table_path: str, checkpoint: str,
 
 def read_current_status(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-status table kept by :func:`start_status_upsert`; empty before its first batch."""
-    stored = _stored(spark, f"{table_path.rstrip('/')}/loans")
+    stored = stored_table(spark, f"{table_path.rstrip('/')}/loans")
     if stored is None:
         return spark.createDataFrame([], "loan_id string, status string, reported_at timestamp, event_id long, "
                                          "total_pymnt double, recoveries double, last_pymnt_d string, reports long")
