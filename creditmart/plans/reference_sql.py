@@ -412,7 +412,7 @@ MONTHS_TO_DEFAULT_SQL = SILVER_CTES + """
 SELECT vintage_quarter, count(m) AS loans, avg(m) AS mean_months,
   quantile_cont(m, 0.25) AS p25, quantile_cont(m, 0.5) AS p50, quantile_cont(m, 0.75) AS p75,
   count(*) FILTER (WHERE m IS NULL) AS never_paid
-FROM d GROUP BY vintage_quarter HAVING count(m) > 0
+FROM d GROUP BY vintage_quarter
 """
 
 TOP_STATES_BY_DEFAULT_RATE_SQL = SILVER_CTES + """
@@ -565,6 +565,21 @@ SELECT CAST(date_trunc('month', reported_at AT TIME ZONE 'UTC') AS DATE) AS mont
 FROM dedup GROUP BY 1
 """
 
+LOAN_STATUS_HISTORY_SQL = FEED_CTES + """
+, counting AS (
+  SELECT loan_id, reported_at, status FROM dedup WHERE status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY loan_id, reported_at ORDER BY received_at DESC, event_id DESC) = 1)
+, marked AS (
+  SELECT *, CASE WHEN status IS DISTINCT FROM lag(status) OVER (PARTITION BY loan_id ORDER BY reported_at) THEN 1 ELSE 0 END AS fresh
+  FROM counting)
+, placed AS (SELECT *, sum(fresh) OVER (PARTITION BY loan_id ORDER BY reported_at) AS period FROM marked)
+, periods AS (
+  SELECT loan_id, period, any_value(status) AS status, min(reported_at) AS valid_from, count(*) AS reports
+  FROM placed GROUP BY loan_id, period)
+SELECT loan_id, status, valid_from, lead(valid_from) OVER (PARTITION BY loan_id ORDER BY period) AS valid_to, reports
+FROM periods
+"""
+
 FEED_ORPHANS_SQL = SILVER_CTES.replace("WITH ", "WITH " + FEED_CTES[5:] + ",", 1) + """
 SELECT loan_id, count(*) AS messages, min(reported_at) AS first_reported, max(reported_at) AS last_reported
 FROM dedup WHERE loan_id NOT IN (SELECT id FROM bronze WHERE id IS NOT NULL)
@@ -608,4 +623,5 @@ ORACLES: dict[str, str] = {
     "delinquency_aging": DELINQUENCY_AGING_SQL,
     "late_report_audit": LATE_REPORT_AUDIT_SQL,
     "feed_orphans": FEED_ORPHANS_SQL,
+    "loan_status_history": LOAN_STATUS_HISTORY_SQL,
 }

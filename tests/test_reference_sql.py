@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from creditmart.plans import loans, servicing
+from creditmart.plans import layers, loans, servicing
 from creditmart.plans.reference_sql import ORACLES
 
 from .compare import assert_same_rows
@@ -12,7 +12,7 @@ from .conftest import data_dir, duck
 
 
 def plan(name):
-    for module in (loans, servicing):
+    for module in (layers, loans, servicing):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
-from creditmart.operators import risk_model
+from creditmart.operators import reports, risk_model
 
 
 def test_each_listing_keeps_its_own_score(spark):
@@ -37,3 +37,10 @@ def test_forecast_follows_all_months(spark):
     slope = 100 * 40 * 20 / (80 * (80**2 - 1) / 12)  # of the least-squares line, whose middle is 50
     assert got == pytest.approx({date(2014, 9, 1): 50 + slope * 40.5, date(2014, 10, 1): 50 + slope * 41.5})
     assert risk_model.default_rate_forecast(silver.limit(0)).count() == 0
+
+
+def test_vintages_whose_defaulted_loans_never_paid(spark):
+    rows = [(date(2015, 1, 1), None), (date(2015, 4, 1), date(2015, 7, 1)), (date(2015, 5, 1), None)]
+    silver = spark.createDataFrame([(*r, 1) for r in rows], "issue_d date, last_pymnt_d date, is_default int")
+    got = {tuple(r) for r in reports.months_to_default(silver).collect()}
+    assert got == {("2015-Q1", 0, None, None, None, None, 1), ("2015-Q2", 1, 3.0, 3.0, 3.0, 3.0, 1)}

@@ -54,8 +54,10 @@ def test_top_titles_within_bounds(silver):
 
 
 def test_sample_fraction_and_repeatability(silver):
-    a = sketches.stratified_loan_sample(silver, 0.1, seed=3)
-    b = sketches.stratified_loan_sample(silver, 0.1, seed=3)
+    lines = silver.withColumns({"source_file": F.lit("a"), "line_no": F.monotonically_increasing_id()}).cache()
+    a = sketches.stratified_loan_sample(lines, 0.1, seed=3)
+    b = sketches.stratified_loan_sample(lines.repartition(5), 0.1, seed=3)
+    assert a.columns == silver.columns
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     per = {r.grade: r.n for r in silver.groupBy("grade").agg(F.count(F.lit(1)).alias("n")).collect()}
     kept = {r.grade: r.n for r in a.groupBy("grade").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -63,6 +65,16 @@ def test_sample_fraction_and_repeatability(silver):
         assert abs(kept.get(g, 0) - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
 
 
+def test_equal_rows_are_drawn_apart(spark):
+    lines = spark.range(100_000).selectExpr("'a' source_file", "id line_no", "'B' grade")
+    assert abs(sketches.stratified_loan_sample(lines).count() - 1000) <= 4 * math.sqrt(990) + 1
+
+
+def test_every_frequent_title_is_listed(spark):
+    silver = spark.range(30_000).selectExpr("concat('title ', id % 30) title")
+    assert sketches.approx_top_titles(silver).count() == 30
+
+
 def test_default_model_beats_chance_on_later_vintages(silver):
     model = risk_model.fit_default_model(silver)
     assert model.holdout_auc is not None and model.holdout_auc >= 0.60

@@ -3,9 +3,12 @@ midway, ends equal to the batch snapshot of the whole feed."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from creditmart.operators import feed as feed_ops
+from creditmart.session import work_dir
 from creditmart.sources.tables import loan_status_feed
 from creditmart.streaming import status as stream_ops
 
@@ -80,3 +83,16 @@ def test_status_parts_merge_in_any_split(spark):
         stream_ops.status_parts(msgs.where("event_id <> 3")))
     r = stream_ops.merge_status_parts(split).first()
     assert (r.status, r.event_id, r.total_pymnt, r.last_pymnt_d, r.reports) == ("Current", 3, 12.0, "Jan-2019", 3)
+
+
+def test_stream_leaves_no_intermediate_tables_and_starts_over_a_stopped_write(spark, scratch_dir):
+    feed = loan_status_feed(spark, data_dir("sf0.001"))
+    folder, table = f"{scratch_dir}/feed", f"{scratch_dir}/current"
+    feed.repartition(4).write.parquet(folder)
+    for name in ("seen", "loans"):
+        os.makedirs(f"{table}/{name}/_temporary/0")  # what a job leaves that is stopped while it writes
+    held = set(os.listdir(work_dir(spark))) if os.path.isdir(work_dir(spark)) else set()
+    stream_ops.start_status_upsert(stream_ops.read_feed_stream(spark, folder, 1), table, f"{scratch_dir}/ckpt").awaitTermination()
+    assert set(os.listdir(work_dir(spark))) == held
+    want = feed_ops.current_status(feed_ops.feed_dedup(feed)).count()
+    assert stream_ops.read_current_status(spark, table).count() == want
