@@ -7,7 +7,8 @@ text has the language with the highest sum.
 
 Training reads a bounded sample of labelled rows. Words are runs of letters, lower-cased. A text
 that is null or has no letter gets ``und`` with a score of 1. Ties go to the first language in
-alphabetical order. Without labelled rows every text is ``und`` with a score of 0.
+alphabetical order. Without labelled rows every text is ``und`` with a score of 0. Repeated rows each
+get their result, and an empty table an empty one.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ LONGEST = 4
 
 
 def _letters(texts: pa.Array) -> pa.Array:
-    """Texts with everything but letters made a space, lower-cased."""
-    return pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+", " ")
+    """Texts with everything but letters and their marks made a space, lower-cased. A mark on anything
+    else, as emoji have, doesn't count."""
+    return pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"(?:^\p{M}|[^\p{L}\p{M}])[^\p{L}]*", " ")
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -41,10 +43,14 @@ def grams(word: str, n: int) -> list[str]:
     return [f"{n}{padded[i : i + n]}" for i in range(len(padded) - n + 1)]
 
 
-def sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
-    """About ``size`` of the rows, picked by a hash of ``key``: the same ones each time."""
-    share = min(1.0, size / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+def sample(rows: DataFrame, size: int, key: Column, label: str, least: int = 100) -> DataFrame:
+    """About ``size`` of the rows, picked by a hash of ``key``: the same ones each time. Of each ``label``
+    about ``least`` rows stay, or all if it has fewer."""
+    counts = {row[0]: row[1] for row in rows.groupBy(label).count().collect()}  # a row per label
+    total = sum(counts.values())
+    shares = [F.lit(x) for value, n in counts.items() for x in (value, min(1.0, max(size * n / total, least) / n))]
+    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 53)) / float(1 << 53)
+    return rows.where(draw < F.create_map(*shares)[F.col(label)]) if shares else rows
 
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, entries: int = MODEL_ENTRIES) -> tuple[list[str], dict[str, int], np.ndarray]:
@@ -72,7 +78,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, entries: int = MODE
             )
 
     rows = labelled.where("lang is not null and text is not null").select("doc_id", F.col("text").cast("string").alias("text"), "lang")
-    words = sample(rows, sample_rows, F.col("doc_id")).select("text", "lang").mapInArrow(count, "word string, lang string, n long")
+    words = sample(rows, sample_rows, F.col("doc_id"), "lang").select("text", "lang").mapInArrow(count, "word string, lang string, n long")
     # A word is cut into n-grams once for each language, however often it occurs.
     counted = words.groupBy("word", "lang").agg(F.sum("n").alias("n")).mapInArrow(cut, "gram string, lang string, n long")
     by_gram = counted.groupBy("gram", "lang").agg(F.sum("n").alias("n")).groupBy("gram")

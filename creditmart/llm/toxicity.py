@@ -142,7 +142,7 @@ def train(
     """Fit the classifier to a sample of ``doc_id, text, toxic``. ``indifference`` weighs the
     squared difference between the log-odds of a text and of its counterfactual."""
     rows = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "toxic")
-    rows = cut_lineage(sample(rows, sample_rows, F.col("doc_id")).select("text", F.col("toxic").cast("long").alias("toxic")))
+    rows = cut_lineage(sample(rows, sample_rows, F.col("doc_id"), "toxic").select("text", F.col("toxic").cast("long").alias("toxic")))
     if rows.select("toxic").distinct().count() < 2:
         return Classifier([], np.empty(0), -np.inf)
     named = [word for group in groups for word in group]
