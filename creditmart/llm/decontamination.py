@@ -1,14 +1,16 @@
 """Passages of a benchmark in a corpus, also where they were edited slightly.
 
 An item of n bytes that stands in a text with at most k edits shares at least
-n - 11 - 12 k of its 12-byte grams with it (the q-gram lemma), and the shared grams lie on
+n - 9 - 10 k of its 10-byte grams with it (the q-gram lemma), and the shared grams lie on
 diagonals (position in the text less position in the item) at most k apart. So shared grams
 are counted in overlapping bands of diagonals, bands that reach the bound are kept, and each is
 verified by aligning the item within the band. The budget is one edit for every 20 bytes.
 
 Texts are compared with A-Z lower-cased; other changes, white space too, are edits. The items are
-broadcast in slices of bounded size, each of which meets all texts. Items under 12 bytes are too
-short to tell and are left out, as are null items; a null text holds nothing.
+broadcast in slices of bounded size, each of which meets all texts. Items under 10 bytes are too
+short to tell and are left out, as are null items; a null text holds nothing. Grams that repeat,
+as in ruled lines, are counted a bounded number at a time. Very long texts are searched whole,
+repeated rows each, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.words import arrow_columns, spans, steps
 
-GRAM = 12
+GRAM = 10
 BYTES_AN_EDIT = 20
 #: Bytes of items that are broadcast at a time.
 SLICE_BYTES = 4 << 20
+#: Shared grams that are held at a time.
+HITS_AT_ONCE = 1 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,6 +48,14 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return (mixed + last) * _FACTOR
 
 
+def _add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``keys`` and the sum of ``n`` over each."""
+    order = np.lexsort(keys)
+    keys, n = keys[:, order], n[order]
+    new = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if len(n) else order
+    return keys[:, new], np.add.reduceat(n, new) if len(n) else n
+
+
 def align(item: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
     """The fewest edits that turn ``item`` into a part of ``text``, and where that part ends.
     The alignment keeps to the diagonals 0 to ``width - 1``."""
@@ -86,6 +98,20 @@ class Passages:
         found = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
         real = self.hashes[found] == grams[at]
         at, found = at[real], found[real]
+        bands, shared = np.empty((3, 0), np.int64), np.empty(0, np.int64)
+        ends = np.cumsum(self.count[found])
+        start = 0
+        while start < len(at):
+            held = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, held + HITS_AT_ONCE, side="right")))
+            more = self._bands(at[start:stop], found[start:stop], bounds)
+            bands, shared = _add_up(np.hstack([bands, more[0]]), np.append(shared, more[1]))
+            start = stop
+        row, item, band = bands[:, shared >= self.least[bands[1]]]
+        return np.stack([row, item, band * (self.edits[item] + 1)], axis=1)
+
+    def _bands(self, at: np.ndarray, found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of diagonals (text, item, band) with the grams they share, for grams ``found`` ``at`` places."""
         hits = spans(self.start[found], self.count[found])
         at = np.repeat(at, self.count[found])
         item, row = self.item[hits], np.searchsorted(bounds, at, side="right") - 1
@@ -94,12 +120,7 @@ class Passages:
         # A band is two steps of k + 1 diagonals wide and starts at every step.
         band = (at - bounds[row] - self.place[hits]) // (self.edits[item] + 1)
         keys = np.stack([np.tile(row, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-        order = np.lexsort(keys)
-        keys = keys[:, order]
-        new = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if len(order) else order
-        kept = np.diff(np.append(new, len(order))) >= self.least[keys[1, new]]
-        row, item, band = keys[:, new[kept]]
-        return np.stack([row, item, band * (self.edits[item] + 1)], axis=1)
+        return _add_up(keys, np.ones(keys.shape[1], np.int64))
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """The best place of each item in each text that holds it: text, item, start, end (in
@@ -126,16 +147,22 @@ class Passages:
         return [(row, item, start, end, edits) for (row, item), (edits, start, end) in sorted(best.items())]
 
 
+def item_slices(benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> list[DataFrame]:
+    """The items to search for, in tables of about ``slice_bytes`` of text."""
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where(F.octet_length("text") >= GRAM)
+    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    slices = max(1, -(-total // slice_bytes))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
+    return [items.where(part == i) for i in range(slices)]
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``doc_id, item_id, start, end, edits`` for each text of ``docs`` (``doc_id, text``) and each
     item of ``benchmark`` (``item_id, text``) that stands in it. Positions are characters, the
     end excluded."""
-    text = F.col("text").cast("string")
-    items = benchmark.select("item_id", text.alias("text")).where(F.octet_length("text") >= GRAM)
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    slices = max(1, -(-total // slice_bytes))
-    ids, item_ids = (df.schema[name].dataType.simpleString() for df, name in ((docs, "doc_id"), (items, "item_id")))
-    texts = docs.select("doc_id", text.alias("text"))
+    parts = item_slices(benchmark, slice_bytes)
+    ids, item_ids = (df.schema[name].dataType.simpleString() for df, name in ((docs, "doc_id"), (benchmark, "item_id")))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def found_in(part: DataFrame) -> DataFrame:
         rows = arrow_columns(part)
@@ -162,13 +189,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLIC
 
         return texts.mapInArrow(search, f"doc_id {ids}, item_id {item_ids}, start long, end long, edits long")
 
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
-    return reduce(DataFrame.unionByName, [found_in(items.where(part == i)) for i in range(slices)])
+    return reduce(DataFrame.unionByName, [found_in(part) for part in parts])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no item of the benchmark, with the columns they came with."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no item of the benchmark, with the columns they came with. Each is judged by
+    its own text, where it lies: ids may be missing or shared, and nothing is shuffled."""
+    for part in item_slices(benchmark):
+        rows = arrow_columns(part)
+        shared = docs.sparkSession.sparkContext.broadcast(list(zip(rows["item_id"].to_pylist(), rows["text"].to_pylist())))
+
+        def clean(batches, shared=shared):
+            passages = Passages(shared.value) if shared.value else None
+            for batch in steps(batches, "text"):
+                kept = np.ones(batch.num_rows, bool)
+                if passages:
+                    kept[[found[0] for found in passages.search(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))]] = False
+                yield batch.filter(pa.array(kept))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
 
 
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
