@@ -1,6 +1,6 @@
 """Exact de-duplication of texts with a two-pass filter, in Spark SQL functions only.
 
-First pass: every text's digest sets one bit of a fixed-size Bloom filter, and bits set by
+First pass: every text's digest sets one bit of a Bloom filter that grows with the rows, and bits set by
 more than one row form a second filter, of possibly repeated digests (bit numbers are counted,
 no rows move). Second pass: rows that
 miss the second filter are surely unique and pass straight through. Only the others are
@@ -17,11 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.operators.joins import join_checked
 from creditmart.session import cut_lineage
 
-#: Bits of the filter as a power of two: 2^25 bits are at most 2^19 words of 64 bits, 8 MB to
-#: broadcast whatever the corpus holds. A fuller filter only lets more rows shuffle.
-FILTER_POWER = 25
+#: Bits of the filter for each row, and the least size of the filter, both as powers of two. With 64 bits a
+#: row, one unique text in 64 is held for repeated. Only words with repeated bits are kept and broadcast.
+BITS_A_ROW, LEAST_POWER = 6, 20
+
+
+def filter_power(rows: int) -> int:
+    """The size of the filter for so many rows, as a power of two."""
+    return max(LEAST_POWER, rows.bit_length() + BITS_A_ROW)
 
 
 def text_digest(text: str = "text") -> Column:
@@ -33,7 +39,7 @@ def _bit(digest: Column, power: int) -> Column:
     return F.pmod(F.xxhash64(digest), F.lit(1 << power))
 
 
-def repeated_filter(digests: DataFrame, power: int = FILTER_POWER) -> DataFrame:
+def repeated_filter(digests: DataFrame, power: int) -> DataFrame:
     """The filter of bits that more than one row of ``digests`` sets: ``word, bits``, 64 bits a row."""
     hits = digests.select(_bit(F.col("text_sha256"), power).alias("bit")).groupBy("bit").agg(F.count("*").alias("rows"))
     bit = F.expr("shiftleft(1L, cast(bit % 64 as int))")
@@ -44,13 +50,13 @@ def repeated_filter(digests: DataFrame, power: int = FILTER_POWER) -> DataFrame:
     )
 
 
-def mark_repeated(rows: DataFrame, repeated: DataFrame, power: int = FILTER_POWER) -> DataFrame:
-    """Add ``maybe_repeated``: whether a row's digest hits the filter, which is broadcast."""
+def mark_repeated(rows: DataFrame, repeated: DataFrame, power: int) -> DataFrame:
+    """Add ``maybe_repeated``: whether a row's digest hits the filter, which is broadcast if it is small."""
     bit = _bit(F.col("text_sha256"), power)
     marked = rows.withColumn("_bit", bit).withColumn("_word", F.expr("_bit div 64"))
     small = repeated.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
     hit = F.expr("coalesce(shiftright(_bits, cast(_bit % 64 as int)) & 1, 0) = 1")
-    return marked.join(F.broadcast(small), "_word", "left").withColumn("maybe_repeated", hit).drop("_word", "_bit", "_bits")
+    return join_checked(marked, small, "_word", "left").withColumn("maybe_repeated", hit).drop("_word", "_bit", "_bits")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -59,7 +65,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     digests = cut_lineage(
         docs.select("doc_id", text_digest().alias("text_sha256")).withColumn("row", F.monotonically_increasing_id())
     )
-    marked = mark_repeated(digests, cut_lineage(repeated_filter(digests)))
+    power = filter_power(digests.count())
+    marked = mark_repeated(digests, cut_lineage(repeated_filter(digests, power)), power)
     single = marked.where("not maybe_repeated").select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
@@ -87,7 +94,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, with the columns they came with."""
     digests = cut_lineage(docs.select(text_digest().alias("text_sha256")))
     row = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_digest().alias("text_sha256"))
-    marked = mark_repeated(row, cut_lineage(repeated_filter(digests)))
+    power = filter_power(digests.count())
+    marked = mark_repeated(row, cut_lineage(repeated_filter(digests, power)), power)
     single = marked.where("not maybe_repeated").select("row.*")
     # One row a group and task leaves the map side, however many copies there are.
     stays = marked.where("maybe_repeated").groupBy("text_sha256").agg(F.max_by("row", F.struct("doc_id")).alias("row"))
