@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.components import connected_components
 from creditmart.llm.words import hash_words, split_words, steps
+from creditmart.operators.joins import join_checked
 from creditmart.session import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -304,25 +305,30 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     return _merged(parts, links(rest))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id, text``).
-    ``component_id`` is the smallest doc_id that links lead to, the row's own included."""
+def _placed_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The set of every document, and the component of every set that has words: ``set_id, component,
+    component_id``, with the smallest doc_id of the component, and the document that stands for it."""
     sets = cut_lineage(document_sets(docs))
-    grouped = (
-        sets.where("n_shingles > 0")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("least"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("one"), F.first(F.struct("signature", "digest", "n_shingles", "parity")).alias("marks"))
-    )
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("one")
+    marks = F.first(F.struct("signature", "digest", "n_shingles", "parity")).alias("marks")
+    grouped = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"), one, marks)
     classes = cut_lineage(
-        grouped.select("set_id", "least", "one.text_hash", F.col("one.doc_id").alias("member"), "marks.*").withColumn(
+        grouped.select("set_id", "least", "one", "one.text_hash", F.col("one.doc_id").alias("member"), "marks.*").withColumn(
             "node", F.monotonically_increasing_id()
         )
     )
-    placed = cut_lineage(classes.select("node", "set_id", "least").join(link_classes(classes, docs), "node"))
-    smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    ids = placed.join(smallest, "component").select("set_id", "component_id")
+    placed = cut_lineage(classes.select("node", "set_id", "least", "one").join(link_classes(classes.drop("one"), docs), "node"))
+    # Stored first, so that adaptive execution can split a component with very many sets.
+    smallest = cut_lineage(placed.groupBy("component").agg(F.min("least").alias("component_id"), F.min("one").alias("stays")))
+    return sets, placed.join(smallest, "component").select("set_id", "component_id", "stays")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id, text``).
+    ``component_id`` is the smallest doc_id that links lead to, the row's own included."""
+    sets, ids = _placed_sets(docs)
     # A set without copies or links is its own component; hot sets are split by adaptive execution.
-    return sets.join(ids, "set_id", "left").select(
+    return sets.join(ids.drop("stays"), "set_id", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
@@ -330,9 +336,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of their component, with the columns they came with."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(cut_lineage(dropped), "doc_id", "left_anti")
+    """One document of each component, that with the smallest doc_id (one without an id only if all are),
+    with the columns they came with. Documents are told apart by id and text, so ids may be missing or
+    shared."""
+    sets, ids = _placed_sets(docs)
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    dropped = sets.join(ids, "set_id").where(~own.eqNullSafe(F.col("stays")))
+    dropped = cut_lineage(dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    same = docs["doc_id"].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs["text"].cast("string")) == dropped["_hash"])
+    return join_checked(docs, dropped, same, "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
