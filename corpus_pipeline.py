@@ -23,7 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier doesn't hold for toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     classifier = train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score(docs, classifier, "_toxicity").where("_toxicity < 0.5").select(docs.columns)
+    added = "_toxicity"
+    while added in docs.columns:
+        added += "_"
+    return score(docs, classifier, added).where(F.col(added) < 0.5).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
