@@ -93,11 +93,15 @@ def _in_turn(found: BatchWords, symbols: np.ndarray, end: int) -> tuple[np.ndarr
     return rows[order], now, before
 
 
-def _contrast(score: np.ndarray, seen: np.ndarray, noise: np.ndarray) -> np.ndarray:
+def _contrast(score: np.ndarray, seen: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     """How far each score should fall: the slope of the contrastive loss, for scores relative to
-    the noise. ``seen`` and ``noise`` hold how often a pair is observed, and expected by frequency."""
-    real = 1 / (1 + NOISE * np.exp(-np.clip(score, -30, 30)))
-    return (NOISE * noise + seen) * real - seen
+    the noise. ``seen`` holds how often a pair is observed, ``drawn`` that and its noise."""
+    slope = np.exp(np.minimum(-score, 30))  # beyond it a pair is surely noise
+    slope *= NOISE
+    slope += 1
+    np.divide(drawn, slope, out=slope)
+    slope -= seen
+    return slope
 
 
 class _Adam:
@@ -130,27 +134,43 @@ def fit_vectors(
         return np.zeros_like(context), target, np.log(share)
     seen = np.zeros((symbols, symbols), np.float32)
     seen[before, now] = n / n.sum()
-    noise = seen.sum(axis=1, keepdims=True) * share
+    drawn = seen + NOISE * seen.sum(axis=1, keepdims=True) * share
     fit = _Adam(context, target, more)
     for step in range(rounds):
-        error = _contrast(context @ target.T + more, seen, noise)
+        error = _contrast(context @ target.T + more, seen, drawn)
         fit.step(0.03 * (1 - step / rounds), error @ target, error.T @ context, error.sum(axis=0))
     return context, target, np.log(share) + more
 
 
-def fit_words(context: np.ndarray, usual: np.ndarray, seen: np.ndarray, rounds: int = 40, hold: float = 2.0) -> np.ndarray:
+def curvature(context: np.ndarray, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each class, by the ``usual`` shares of contexts before its words: how curved the loss is
+    along its main axes, and those axes."""
+    with_bias = np.hstack([context, np.ones((len(context), 1), np.float32)])
+    curve, axes = np.linalg.eigh(np.stack([(with_bias * shares[:, None]).T @ with_bias for shares in usual]))
+    return np.maximum(curve, 0), axes
+
+
+def fit_words(
+    context: np.ndarray, usual: np.ndarray, curve: np.ndarray, axes: np.ndarray, seen: np.ndarray, rounds: int = 12, hold: float = 2.0
+) -> np.ndarray:
     """Vectors (rows) of words of one class, the last entry a bias, that tell after which contexts
     a word is likelier than its share of the class. ``seen`` holds how often each word (row) follows
     each context, ``usual`` the share of each context before words of the class. ``hold`` draws
-    vectors to zero, the more so the rarer a word is."""
-    n = seen.sum(axis=1, keepdims=True)
-    with_bias = np.hstack([context, np.ones((len(context), 1), np.float32)])
-    vectors = np.zeros((len(seen), with_bias.shape[1]), np.float32)
-    fit = _Adam(vectors)
-    for step in range(rounds):
-        error = _contrast(vectors @ with_bias.T, seen / n, usual)
-        fit.step(0.2 * (1 - step / rounds), error @ with_bias + hold / n * vectors)
-    return vectors.astype(np.float16)
+    vectors to zero, the more so the rarer a word is. Steps follow the axes of :func:`curvature`, so
+    that few are enough."""
+    hold = hold / seen.sum(axis=1, keepdims=True)
+    seen = seen / seen.sum(axis=1, keepdims=True)
+    drawn = seen + NOISE * usual
+    turned = context @ axes[:-1] + axes[-1]
+    vectors = np.zeros((len(seen), len(curve)), np.float32)
+    move = np.zeros_like(vectors)
+    for _ in range(rounds):
+        slope = _contrast(vectors @ turned.T, seen, drawn) @ turned + hold * vectors
+        step = slope / (curve + hold)
+        length = np.sqrt((step * slope).sum(axis=1, keepdims=True))
+        move = 0.5 * move + 0.4 * step / (1 + length)
+        vectors -= move
+    return (vectors @ axes.T).astype(np.float16)
 
 
 def lift(vectors: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -188,6 +208,7 @@ def _word_vectors(learned: DataFrame, symbols: Symbols, context: np.ndarray, usu
     pairs = learned.select("text").mapInArrow(contexts, "word string, before int, n long").groupBy("word", "before").agg(F.sum("n").alias("n"))
     words = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("seen"))
     words = cut_lineage(words.where(F.col("n") >= OWN_FROM).withColumn("class", _word_class(symbols.classes)))
+    curve, axes = curvature(context, usual)
     largest = words.groupBy("class").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     part = F.pmod(F.xxhash64("word"), F.lit(1 + largest // WORDS_OF_TASK))
 
@@ -200,7 +221,7 @@ def _word_vectors(learned: DataFrame, symbols: Symbols, context: np.ndarray, usu
             rows, pairs = np.repeat(np.arange(len(some)), pc.list_value_length(lists).to_numpy()), lists.flatten()
             seen = np.zeros((len(some), len(context)), np.float32)
             seen[rows, pairs.field("before").to_numpy()] = pairs.field("n").to_numpy()
-            vectors = fit_words(context, usual[number], seen)
+            vectors = fit_words(context, usual[number], curve[number], axes[number], seen)
             single = vectors.astype(np.float32)
             likelier = np.expm1(single[:, :-1] @ context.T + single[:, -1:])
             total += (some.column("n").to_numpy() + SMOOTHING) @ likelier
