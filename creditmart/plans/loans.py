@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.operators import bronze as bronze_ops
+from creditmart.operators import cash_flows
 from creditmart.operators import marts as mart_ops
 from creditmart.operators import profiles
 from creditmart.operators import quality
@@ -239,6 +240,21 @@ def active_book_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.active_book_by_status(silver)
 
 
+def cash_flow_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Principal and interest due on the active book in every coming month."""
+    silver = silver_frame(spark, source_dir, "issue_d", "term_months", "int_rate", "funded_amnt", "is_default")
+    return cash_flows.cash_flow_projection(silver)
+
+
+def investor_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly return that investors earned on settled loans, per issue year and grade."""
+    silver = silver_frame(
+        spark, source_dir,
+        "grade", "funded_amnt", "total_pymnt", "recoveries", "issue_d", "last_pymnt_d", "issue_year", "is_default",
+    )
+    return cash_flows.investor_return(silver)
+
+
 def vintage_default_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative default share of each cohort by months on book."""
     return reports.vintage_default_curve(silver_frame(spark, source_dir, "issue_d", "last_pymnt_d", "is_default"))
