@@ -28,7 +28,7 @@ from creditmart.operators import quality
 from creditmart.operators import reports
 from creditmart.operators import silver as silver_ops
 from creditmart.schema import BRONZE_COLUMNS, MART_NAMES, REQUIRED_SILVER_COLUMNS, SILVER_COLUMNS
-from creditmart.session import cut_lineage
+from creditmart.session import cut_lineage, cut_wide_lineage
 from creditmart.sources.csv import csv_data_lines
 from creditmart.sources.tables import POSITION_COLUMNS, read_parquet, stored_table
 
@@ -156,7 +156,7 @@ def silver_clean(spark: SparkSession, paths: LakePaths, exclude: Sequence[str] =
     bronze = read_parquet(spark, paths.bronze)
     features = silver_ops.loan_features(bronze)
     # Parsed once into the checkpoint folder; the statistics and the write read it.
-    usable = cut_lineage(silver_ops.drop_unusable(features))
+    usable = cut_wide_lineage(silver_ops.drop_unusable(features))
     filled, fills = silver_ops.impute_medians(usable, exclude)
     write_table(filled.select(*[c for c in SILVER_COLUMNS if c in filled.columns]), paths.silver)
     stored = read_parquet(spark, paths.silver)
