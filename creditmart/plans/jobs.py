@@ -427,7 +427,7 @@ def incremental_mart_refresh(spark: SparkSession, raw: DataFrame, source: str, r
     new_files = cut_lineage(ingested.join(ingested_files(spark, done), "source_file", "left_anti"))
     if new_files.take(1):
         features = silver_ops.loan_features(_of_files(read_parquet(spark, bronze_path), new_files))
-        fresh = cut_lineage(silver_ops.drop_unusable(features))
+        fresh = cut_wide_lineage(silver_ops.drop_unusable(features))
         _write_files(fresh, f"{r}/silver_usable")
         numbers = silver_ops.numeric_columns(fresh)
         _write_files(mart_sums.value_counts(fresh, numbers, ["source_file"]), f"{r}/value_counts")
