@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 from creditmart import session
 from creditmart.functions import strip_text
 from creditmart.functions.parsing import strip_text_sql
-from creditmart.operators import silver
+from creditmart.operators import quality, silver
 from creditmart.schema import WHITESPACE
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
+def test_parse_failures_are_counted_from_stored_outcomes(spark, scratch_dir):
+    rows = [("1.5", "Jan-2015"), ("x", "Jan-2015"), ("x", None), ("y", "NA"), (None, "2015")]
+    spark.createDataFrame(rows, "loan_amnt string, issue_d string").write.parquet(f"{scratch_dir}/lines")
+    lines = spark.read.parquet(f"{scratch_dir}/lines")
+    counts = quality.column_parse_failures(lines)
+    assert not set(counts.inputFiles()) & set(lines.inputFiles())
+    got = {r["column"]: (r.missing, r.failed, r.failed_values, r.parsed) for r in counts.collect()}
+    assert got == {"loan_amnt": (1, 3, 2, 1), "issue_d": (2, 1, 1, 2)}
+    none = quality.column_parse_failures(lines.where("false")).collect()
+    assert {tuple(r)[1:] for r in none} == {(0, 0, 0, 0)} and len(none) == 2
+
+
 def test_silver_rows_are_stored_with_code_in_small_parts(spark, monkeypatch):
     before, seen = spark.conf.get(LIMIT), []
     monkeypatch.setattr(session, "cut_lineage", lambda df: seen.append(int(spark.conf.get(LIMIT))) or df)
