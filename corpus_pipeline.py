@@ -15,14 +15,14 @@ from creditmart.llm.decontamination import drop_contaminated
 from creditmart.llm.exact_dedup import drop_copies
 from creditmart.llm.near_dedup import drop_near_duplicates
 from creditmart.llm.token_counts import tokenizer_file
-from creditmart.llm.toxicity import score, train
+from creditmart.llm.toxicity import labelled_texts, score, train
 from creditmart.session import cut_lineage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier doesn't hold for toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    classifier = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    classifier = train(labelled_texts(docs, labels))
     added = "_toxicity"
     while added in docs.columns:
         added += "_"

@@ -136,6 +136,14 @@ def telling_features(rows: DataFrame, size: int) -> list[str]:
     return [r[0] for r in counted.where("n >= 3").orderBy(left, "feature").limit(size).select("feature").collect()]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
+    """``doc_id, text, toxic`` of about ``size`` labelled rows of ``docs``. They are picked by their ids and
+    labels, so that no text is shuffled. The table is stored."""
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    picked = sample(cut_lineage(known), size, F.col("doc_id"), "toxic")
+    return cut_lineage(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
+
+
 def train(
     labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, features: int = FEATURES, groups=IDENTITY_GROUPS, indifference: float = 1.0
 ) -> Classifier:
@@ -201,7 +209,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    found = score(docs, train(docs.where(~held_out).join(labels, "doc_id")))
+    found = score(docs, train(labelled_texts(docs.where(~held_out), labels)))
     return found.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )
