@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from creditmart.functions import missing_to_null
-from creditmart.operators.joins import join_checked
+from creditmart.operators.joins import fits_broadcast, join_checked
 from creditmart.session import cut_lineage
 from creditmart.sources.tables import POSITION_COLUMNS
 
@@ -22,6 +22,8 @@ from creditmart.sources.tables import POSITION_COLUMNS
 TOTALS_LINES = 2
 # Cells read of each record. A header that needs them all is refused, so none is cut off unseen.
 MOST_CELLS = 200
+# Header cells looked up at once. Spark reads tables in batches up to 100 columns, wider ones row by row.
+CELLS_AT_ONCE = 50
 
 
 def _by_name(layouts: dict[int, list[str | None]]) -> dict[str, Column]:
@@ -32,7 +34,10 @@ def _by_name(layouts: dict[int, list[str | None]]) -> dict[str, Column]:
         for name in dict.fromkeys(n for n in names if n is not None and n not in POSITION_COLUMNS):
             places.setdefault(name, {}).setdefault(names.index(name), []).append(layout)
     return {
-        name: F.coalesce(*[F.when(F.col("_layout").isin(own), F.col(f"_c{place}")) for place, own in where.items()])
+        name: F.coalesce(*[
+            F.col(f"_c{place}") if len(own) == len(layouts) else F.when(F.col("_layout").isin(own), F.col(f"_c{place}"))
+            for place, own in where.items()
+        ])
         for name, where in places.items()
     }
 
@@ -44,23 +49,33 @@ def read_csv_lines(spark: SparkSession, path: str, most_cells: int = MOST_CELLS)
     that a file lacks is null there. A missing path fails naming it."""
     cells = [f"_c{i}" for i in range(most_cells)]
     reader = spark.read.option("multiLine", "true").option("escape", '"').option("mode", "PERMISSIVE")
+    # One cell more is declared than is read. Spark then fills up shorter records with nulls; it would
+    # otherwise take each for malformed, with an error for every cell that the record lacks.
+    reader = reader.option("columnPruning", "true").schema(", ".join(f"{c} string" for c in [*cells, "_unread"]))
     try:
-        parsed = reader.schema(", ".join(f"{c} string" for c in cells)).csv(path)
+        parsed = reader.csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(f"source not found: {path}") from exc
         raise
-    if "source_file" not in parsed.columns:
-        parsed = parsed.withColumn("source_file", F.col("_metadata.file_name"))
-    # A multi-line file is read by one task, so the ids of its records are consecutive.
-    parsed = cut_lineage(parsed.withColumn("_file", F.col("_metadata.file_path")).withColumn("_seq", F.monotonically_increasing_id()))
-    files = parsed.groupBy("_file").agg(F.min("_seq").alias("_seq"), (F.count("*") - 1).alias("_records"))
-    headers = join_checked(parsed, cut_lineage(files), ["_file", "_seq"]).withColumn("names", F.array(*cells))
-    headers = cut_lineage(headers.select("_file", F.col("_seq").alias("_first"), "_records", F.xxhash64("names").alias("_layout"), "names"))
+    name = F.col("source_file" if "source_file" in parsed.columns else "_metadata.file_name")
+    parsed = cut_lineage(parsed.select(
+        name.alias("source_file"), F.col("_metadata.file_path").alias("_file"),
+        # A multi-line file is read by one task, so the ids of its records are consecutive.
+        F.monotonically_increasing_id().alias("_seq"), *cells,
+    ))
+    headers = cut_lineage(parsed.groupBy("_file").agg(F.min("_seq").alias("_seq"), (F.count("*") - 1).alias("_records")))
+    few, names = fits_broadcast(headers), []
+    for start in range(0, most_cells, CELLS_AT_ONCE):
+        names.append(f"_names{start}")
+        part = parsed.select("_seq", F.array(*cells[start : start + CELLS_AT_ONCE]).alias(names[-1]))
+        headers = join_checked(part, headers, "_seq", known_small=few)
+    headers = headers.select("_file", F.col("_seq").alias("_first"), "_records", F.concat(*names).alias("names"))
+    headers = cut_lineage(headers.withColumn("_layout", F.xxhash64(F.array_join("names", "\n", ""))))
     layouts = {row["_layout"]: row["names"] for row in headers.select("_layout", "names").distinct().collect()}
     if any(names[-1] is not None for names in layouts.values()):
         raise ValueError(f"a file under {path} has {most_cells} columns or more")
-    lines = join_checked(parsed, headers.drop("names"), "_file").where("_seq > _first")
+    lines = join_checked(parsed, headers.drop("names"), "_file", known_small=few).where("_seq > _first")
     return lines.select(
         "source_file",
         (F.col("_seq") - F.col("_first") + 1).alias("line_no"),

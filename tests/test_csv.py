@@ -33,3 +33,13 @@ def test_columns_bind_by_the_header_of_their_own_file(spark, scratch_dir):
 def test_missing_path_is_named(spark, scratch_dir):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_csv_lines(spark, f"{scratch_dir}/nowhere")
+
+
+def test_headers_with_an_empty_name_in_another_place_differ(spark, scratch_dir):
+    # Deliveries made up for the test. Their records are far shorter than the most cells that are read.
+    files = {"a.csv": 'id,,grade\n1,"x ""y""\n",A\nTotal\nTotal\n', "b.csv": "id,grade,\n2,B,x\nTotal\nTotal\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch_dir, name), "w") as out:
+            out.write(text)
+    lines = read_loan_csv(spark, scratch_dir)
+    assert sorted((r.source_file, r.id, r.grade) for r in lines.collect()) == [("a.csv", "1", "A"), ("b.csv", "2", "B")]
