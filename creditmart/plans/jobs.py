@@ -28,7 +28,7 @@ from creditmart.operators import quality
 from creditmart.operators import reports
 from creditmart.operators import silver as silver_ops
 from creditmart.schema import BRONZE_COLUMNS, MART_NAMES, REQUIRED_SILVER_COLUMNS, SILVER_COLUMNS
-from creditmart.session import cut_lineage, cut_wide_lineage
+from creditmart.session import cut_lineage, cut_wide_lineage, small_methods
 from creditmart.sources.csv import csv_data_lines
 from creditmart.sources.tables import POSITION_COLUMNS, read_parquet, stored_table
 
@@ -126,7 +126,8 @@ def csv_ingest(spark: SparkSession, csv_path: str, paths: LakePaths) -> BronzeRe
 def _store_bronze(spark: SparkSession, typed: DataFrame, source: str, paths: LakePaths,
                   sample_size: int | None) -> BronzeResult:
     """Write typed rows over the previous Bronze, then count its nulls and rows as stored."""
-    write_table(typed, paths.bronze)
+    with small_methods(spark):
+        write_table(typed, paths.bronze)
     stored = read_parquet(spark, paths.bronze)
     nulls = store_null_counts(spark, stored, paths.nulls("bronze"))
     rows = stored.count()
@@ -158,7 +159,8 @@ def silver_clean(spark: SparkSession, paths: LakePaths, exclude: Sequence[str] =
     # Parsed once into the checkpoint folder; the statistics and the write read it.
     usable = cut_wide_lineage(silver_ops.drop_unusable(features))
     filled, fills = silver_ops.impute_medians(usable, exclude)
-    write_table(filled.select(*[c for c in SILVER_COLUMNS if c in filled.columns]), paths.silver)
+    with small_methods(spark):
+        write_table(filled.select(*[c for c in SILVER_COLUMNS if c in filled.columns]), paths.silver)
     stored = read_parquet(spark, paths.silver)
     # The audit parses the required columns alone, not whole loans.
     required = bronze.select(*[c for c in REQUIRED_SILVER_COLUMNS if c in bronze.columns])
@@ -242,7 +244,8 @@ def merge_feed(spark: SparkSession, feed: DataFrame, paths: LakePaths) -> DataFr
     of how many loans changed and how many reported loans aren't listed. Returns the merged table."""
     silver = read_parquet(spark, paths.silver)
     current = cut_lineage(feed_ops.current_status(feed_ops.feed_dedup(feed)))
-    write_table(feed_ops.loan_status_upsert(silver, current), paths.serviced)
+    with small_methods(spark):
+        write_table(feed_ops.loan_status_upsert(silver, current), paths.serviced)
     merged = read_parquet(spark, paths.serviced)
     known = merged.where("updated").select(F.col("id").alias("loan_id")).distinct()
     unlisted = current.join(known, "loan_id", "left_anti").count()

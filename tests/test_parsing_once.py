@@ -8,6 +8,7 @@ from creditmart import session
 from creditmart.functions import strip_text
 from creditmart.functions.parsing import strip_text_sql
 from creditmart.operators import quality, silver
+from creditmart.plans import jobs
 from creditmart.schema import WHITESPACE
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -37,6 +38,23 @@ def test_silver_rows_are_stored_with_code_in_small_parts(spark, monkeypatch):
         spark.conf.set(LIMIT, before)
 
 
+def test_layers_are_written_with_code_in_small_parts(spark, scratch_dir, monkeypatch):
+    before, seen, write = spark.conf.get(LIMIT), {}, jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda df, path: seen.update({path: spark.conf.get(LIMIT)}) or write(df, path))
+    spark.conf.set(LIMIT, "65535")
+    try:
+        paths = jobs.LakePaths(scratch_dir)
+        # Delivered lines made up for the test; the last two are totals.
+        rows = [("a", i, str(i), "10", "Current", "jAN-2015") for i in range(2, 6)]
+        raw = spark.createDataFrame(rows, "source_file string, line_no long, id string, loan_amnt string, loan_status string, issue_d string")
+        jobs.bronze_ingest(spark, raw, "made up", paths)
+        silver_rows = jobs.silver_clean(spark, paths).silver.collect()
+        assert [(r.issue_year, r.issue_month) for r in silver_rows] == [(2015, 1)] * 2
+        assert seen[paths.bronze] == seen[paths.silver] == "8000" and spark.conf.get(LIMIT) == "65535"
+    finally:
+        spark.conf.set(LIMIT, before)
+
+
 def test_text_is_stripped_of_white_space_alone(spark):
     texts = [f"{a}b c{z}" for a in ("", "\x7f", "\x00", "é", "~", *WHITESPACE) for z in ("", "\x7f", "é", "!", *WHITESPACE)] + ["", " ", "a", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_text(F.col("t")), F.expr(strip_text_sql("t"))).collect()
