@@ -20,7 +20,7 @@ from creditmart.sources.tables import POSITION_COLUMNS
 
 # Records per file that are totals, not loans.
 TOTALS_LINES = 2
-# Cells read of each record. A header that needs them all is refused, so none is cut off unseen.
+# Most cells read of each record. A header that needs them all is refused, so none is cut off unseen.
 MOST_CELLS = 200
 # Header cells looked up at once. Spark reads tables in batches up to 100 columns, wider ones row by row.
 CELLS_AT_ONCE = 50
@@ -42,22 +42,36 @@ def _by_name(layouts: dict[int, list[str | None]]) -> dict[str, Column]:
     }
 
 
+def _header_cells(spark: SparkSession, path: str, most_cells: int) -> int:
+    """How many cells to read of each record so that every file's header is read whole: one more than the
+    commas of the longest header line allow, at most ``most_cells``. The lines are only looked through as text."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''").select(
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq"), "value")
+    first = cut_lineage(lines.groupBy("_file").agg(F.min("_seq").alias("_seq")))
+    headers = join_checked(lines.select("_seq", "value"), first.select("_seq"), "_seq", "left_semi")
+    quotes, commas = (F.length("value") - F.length(F.replace("value", F.lit(c))) for c in '",')
+    # A header with an open quote goes on in the next line.
+    cells = headers.agg(F.max(F.when(quotes % 2 == 0, commas + 2).otherwise(most_cells))).first()[0]
+    return min(cells or most_cells, most_cells)
+
+
 def read_csv_lines(spark: SparkSession, path: str, most_cells: int = MOST_CELLS) -> DataFrame:
     """Every record of the headed CSV files under ``path`` as text, with ``source_file``
     (the file's name, or its ``source_file=`` folder when written partitioned), ``line_no``
     (record position; the header is line 1) and ``_records``, how many the file has. A column
     that a file lacks is null there. A missing path fails naming it."""
-    cells = [f"_c{i}" for i in range(most_cells)]
-    reader = spark.read.option("multiLine", "true").option("escape", '"').option("mode", "PERMISSIVE")
-    # One cell more is declared than is read. Spark then fills up shorter records with nulls; it would
-    # otherwise take each for malformed, with an error for every cell that the record lacks.
-    reader = reader.option("columnPruning", "true").schema(", ".join(f"{c} string" for c in [*cells, "_unread"]))
     try:
-        parsed = reader.csv(path)
+        read_cells = _header_cells(spark, path, most_cells)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(f"source not found: {path}") from exc
         raise
+    cells = [f"_c{i}" for i in range(read_cells)]
+    reader = spark.read.option("multiLine", "true").option("escape", '"').option("mode", "PERMISSIVE")
+    # One cell more is declared than is read. Spark then fills up shorter records with nulls; it would
+    # otherwise take each for malformed, with an error for every cell that the record lacks.
+    reader = reader.option("columnPruning", "true").schema(", ".join(f"{c} string" for c in [*cells, "_unread"]))
+    parsed = reader.csv(path)
     name = F.col("source_file" if "source_file" in parsed.columns else "_metadata.file_name")
     parsed = cut_lineage(parsed.select(
         name.alias("source_file"), F.col("_metadata.file_path").alias("_file"),
@@ -66,14 +80,14 @@ def read_csv_lines(spark: SparkSession, path: str, most_cells: int = MOST_CELLS)
     ))
     headers = cut_lineage(parsed.groupBy("_file").agg(F.min("_seq").alias("_seq"), (F.count("*") - 1).alias("_records")))
     few, names = fits_broadcast(headers), []
-    for start in range(0, most_cells, CELLS_AT_ONCE):
+    for start in range(0, read_cells, CELLS_AT_ONCE):
         names.append(f"_names{start}")
         part = parsed.select("_seq", F.array(*cells[start : start + CELLS_AT_ONCE]).alias(names[-1]))
         headers = join_checked(part, headers, "_seq", known_small=few)
     headers = headers.select("_file", F.col("_seq").alias("_first"), "_records", F.concat(*names).alias("names"))
     headers = cut_lineage(headers.withColumn("_layout", F.xxhash64(F.array_join("names", "\n", ""))))
     layouts = {row["_layout"]: row["names"] for row in headers.select("_layout", "names").distinct().collect()}
-    if any(names[-1] is not None for names in layouts.values()):
+    if read_cells == most_cells and any(names[-1] is not None for names in layouts.values()):
         raise ValueError(f"a file under {path} has {most_cells} columns or more")
     lines = join_checked(parsed, headers.drop("names"), "_file", known_small=few).where("_seq > _first")
     return lines.select(
